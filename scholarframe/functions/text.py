@@ -69,15 +69,8 @@ def encoding_label(col: str | Column) -> Column:
     )
 
 
-# Characters U+0000..U+00FF that, taken as one byte each, form well-formed UTF-8
-# (the byte ranges of the Unicode standard's table of well-formed UTF-8 sequences).
-LATIN1_BYTES_FORM_UTF8 = (
-    r"^(?:[\x{00}-\x{7F}]|[\x{C2}-\x{DF}][\x{80}-\x{BF}]|\x{E0}[\x{A0}-\x{BF}][\x{80}-\x{BF}]"
-    r"|[\x{E1}-\x{EC}\x{EE}\x{EF}][\x{80}-\x{BF}]{2}|\x{ED}[\x{80}-\x{9F}][\x{80}-\x{BF}]"
-    r"|\x{F0}[\x{90}-\x{BF}][\x{80}-\x{BF}]{2}|[\x{F1}-\x{F3}][\x{80}-\x{BF}]{3}"
-    r"|\x{F4}[\x{80}-\x{8F}][\x{80}-\x{BF}]{2})*\z"
-)
-# At least one character in U+0080..U+00FF.
+# Only characters U+0000..U+00FF, and at least one of them U+0080 or above.
+LATIN1_ONLY = r"^[\x{00}-\x{FF}]*\z"
 HAS_HIGH_LATIN1 = r"[\x{80}-\x{FF}]"
 
 
@@ -85,12 +78,14 @@ def is_garbled(col: str | Column) -> Column:
     """True when the value looks like UTF-8 text that was decoded as Latin-1.
 
     Every character is at most U+00FF, at least one is U+0080 or above, and the characters
-    taken as Latin-1 bytes form valid UTF-8. One regular expression tests the last two
-    conditions together with the first. NULL is never garbled.
+    taken as Latin-1 bytes form valid UTF-8. The bytes are re-encoded only for values that
+    pass the character test, so the encoder never meets a character it cannot map. NULL is
+    never garbled.
     """
     c = as_column(col)
-    test = F.is_valid_utf8(c) & c.rlike(HAS_HIGH_LATIN1) & c.rlike(LATIN1_BYTES_FORM_UTF8)
-    return F.coalesce(test, F.lit(False))
+    candidate = F.coalesce(F.is_valid_utf8(c) & c.rlike(HAS_HIGH_LATIN1) & c.rlike(LATIN1_ONLY), F.lit(False))
+    reencoded = F.encode(F.when(candidate, c), "ISO-8859-1").cast("string")
+    return candidate & F.coalesce(F.is_valid_utf8(reencoded), F.lit(False))
 
 
 def contains_any(col: Column, names: Column) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarframe.functions.dates import date_format, year_corrected
-from scholarframe.functions.text import HAS_HIGH_LATIN1, LATIN1_BYTES_FORM_UTF8, author_count
+from scholarframe.functions.text import HAS_HIGH_LATIN1, author_count
 from scholarframe.operators import cleaning, encoding, publications, quality
 from scholarframe.plans.sql import (
+    LATIN1_BYTES_FORM_UTF8,
     author_count_sql,
     date_format_sql,
     encoding_label_sql,

@@ -10,6 +10,17 @@ from __future__ import annotations
 from scholarframe.functions.dates import CATCH_ALL_RULE, CORRECTED_DATE_RULES, ORIGINAL_DATE_RULES
 
 
+# Characters U+0000..U+00FF that, taken as one byte each, form well-formed UTF-8 (the byte
+# ranges of the Unicode standard's table of well-formed UTF-8 sequences). RE2 matches this
+# without recursion, so DuckDB can apply it to long values.
+LATIN1_BYTES_FORM_UTF8 = (
+    r"^(?:[\x{00}-\x{7F}]|[\x{C2}-\x{DF}][\x{80}-\x{BF}]|\x{E0}[\x{A0}-\x{BF}][\x{80}-\x{BF}]"
+    r"|[\x{E1}-\x{EC}\x{EE}\x{EF}][\x{80}-\x{BF}]{2}|\x{ED}[\x{80}-\x{9F}][\x{80}-\x{BF}]"
+    r"|\x{F0}[\x{90}-\x{BF}][\x{80}-\x{BF}]{2}|[\x{F1}-\x{F3}][\x{80}-\x{BF}]{3}"
+    r"|\x{F4}[\x{80}-\x{8F}][\x{80}-\x{BF}]{2})*$"
+)
+
+
 def year_sql(col: str = "pub_date") -> str:
     return f"(CASE WHEN regexp_matches({col}, '^[0-9]{{4}}') THEN CAST(substr({col}, 1, 4) AS INTEGER) END)"
 
