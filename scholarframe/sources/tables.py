@@ -68,9 +68,12 @@ def write_keyed(df: DataFrame, path: str, key: str = "dkey", rows_per_file: int
 
     Each Parquet part then covers a narrow key range and its row groups carry tight min/max
     statistics, so a lookup reads only the parts and row groups whose range holds a key.
-    A hot key spreads over several consecutive parts instead of one task.
+    A deterministic hash of the whole row is the second range key, so the rows of one hot key
+    (a sentinel can hold a large share of the table) spread over several consecutive parts
+    instead of one task, and a retried task sees the same bounds.
     """
-    out = df.repartitionByRange(key).sortWithinPartitions(key)
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    out = df.repartitionByRange(F.col(key), tie).sortWithinPartitions(key)
     out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
 
