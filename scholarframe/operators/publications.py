@@ -141,3 +141,18 @@ def top_journal_history(meta: DataFrame, k: int = 25, journals: DataFrame | None
         top = journals.select(F.col("journal").alias("__j"))
     per_year = publications_by_journal_year(meta.where(year_of("pub_date").isNotNull()))
     return per_year.join(top, F.col("journal").eqNullSafe(F.col("__j")), "left_semi")
+
+
+def journal_case_variants(meta: DataFrame) -> DataFrame:
+    """Journal spellings that differ only by case or surrounding blanks, with their counts.
+
+    Journals are counted first; the grouping by normalised name then runs on distinct
+    journals only. Candidates for the alias table.
+    """
+    from pyspark.sql import Window
+
+    counts = publications_by_journal(meta).where(F.col("journal").isNotNull())
+    norm = F.lower(F.trim(F.col("journal")))
+    spelled = counts.withColumn("normalised", norm)
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised"))
+    return spelled.withColumn("__n", spellings).where(F.col("__n") > 1).select("normalised", "journal", "publications")

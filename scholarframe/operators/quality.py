@@ -22,6 +22,7 @@ from scholarframe.schemas import (
     METADATA_DUPLICATE_KEYS,
     METADATA_NEGATIVE_MISSING,
     METADATA_NULL_MISSING,
+    SENTINELS,
 )
 
 # Rows of a chunk when copy numbers of one large group of identical rows are generated.
@@ -250,3 +251,48 @@ def keyword_duplicates(kw: DataFrame) -> DataFrame:
 
 def metadata_duplicates(meta: DataFrame, keys: Sequence[str] = METADATA_DUPLICATE_KEYS) -> DataFrame:
     return duplicate_counts(meta, keys).select("duplicate_rows")
+
+
+# ---------------------------------------------------------------------------------------
+# Identifier agreement
+
+# A DOI resolver prefix that the same identifier may carry in one column and not another.
+DOI_RESOLVER_PREFIX = r"^(https?://)?(dx\.)?doi\.org/"
+
+
+def normalise_doi(col: str) -> Column:
+    """A DOI without surrounding blanks, resolver prefix or case; NULL for missing values."""
+    c = F.col(col)
+    bare = F.lower(F.regexp_replace(F.trim(c), DOI_RESOLVER_PREFIX, ""))
+    return F.when(c.isNotNull() & ~c.isin(*SENTINELS), bare)
+
+
+def doi_agreement(meta: DataFrame, pairs: Sequence[tuple[str, str]] = (("doc_doi", "meta_doi"), ("doc_doi", "doi"), ("meta_doi", "doi"))) -> DataFrame:
+    """Per pair of DOI columns: rows where both hold a DOI, rows equal as stored, rows equal
+    after normalising, and the percent equal after normalising. One aggregate pass."""
+    measures = []
+    for i, (a, b) in enumerate(pairs):
+        both = normalise_doi(a).isNotNull() & normalise_doi(b).isNotNull()
+        measures += [
+            F.count_if(both).alias(f"both{i}"),
+            F.count_if(both & (F.col(a) == F.col(b))).alias(f"raw{i}"),
+            F.count_if(both & (normalise_doi(a) == normalise_doi(b))).alias(f"norm{i}"),
+        ]
+    one = meta.agg(*measures)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(a).alias("left_column"),
+                    F.lit(b).alias("right_column"),
+                    F.col(f"both{i}").alias("rows_with_both"),
+                    F.col(f"raw{i}").alias("equal_as_stored"),
+                    F.col(f"norm{i}").alias("equal_normalised"),
+                )
+                for i, (a, b) in enumerate(pairs)
+            ]
+        )
+    ).alias("p")
+    return one.select(rows).select(
+        "p.*", pct(F.col("p.equal_normalised"), F.col("p.rows_with_both")).alias("pct_equal_normalised")
+    )

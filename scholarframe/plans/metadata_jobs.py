@@ -472,3 +472,41 @@ k AS (SELECT * FROM r WHERE author IS NOT NULL AND author <> ''
 SELECT author, journal, count(*) AS rows FROM (SELECT unnest(string_split(author, ';')) AS author, journal FROM k)
 GROUP BY author, journal
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Identifier and spelling audits
+
+
+def doi_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.doi_agreement(read_metadata(spark, tables_dir))
+
+
+def _doi_norm_sql(col: str) -> str:
+    return (
+        f"(CASE WHEN {col} IS NOT NULL AND {col} NOT IN ('N/A', '', 'blank', '-1') "
+        f"THEN lower(regexp_replace(trim({col}), '^(https?://)?(dx\\.)?doi\\.org/', '')) END)"
+    )
+
+
+DOI_AGREEMENT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS left_column, '{b}' AS right_column,
+  count(*) FILTER (WHERE {_doi_norm_sql(a)} IS NOT NULL AND {_doi_norm_sql(b)} IS NOT NULL) AS rows_with_both,
+  count(*) FILTER (WHERE {_doi_norm_sql(a)} IS NOT NULL AND {_doi_norm_sql(b)} IS NOT NULL AND {a} = {b}) AS equal_as_stored,
+  count(*) FILTER (WHERE {_doi_norm_sql(a)} IS NOT NULL AND {_doi_norm_sql(b)} IS NOT NULL AND {_doi_norm_sql(a)} = {_doi_norm_sql(b)}) AS equal_normalised,
+  {pct_sql(f"count(*) FILTER (WHERE {_doi_norm_sql(a)} IS NOT NULL AND {_doi_norm_sql(b)} IS NOT NULL AND {_doi_norm_sql(a)} = {_doi_norm_sql(b)})", f"count(*) FILTER (WHERE {_doi_norm_sql(a)} IS NOT NULL AND {_doi_norm_sql(b)} IS NOT NULL)")} AS pct_equal_normalised
+FROM metadata"""
+    for a, b in (("doc_doi", "meta_doi"), ("doc_doi", "doi"), ("meta_doi", "doi"))
+)
+
+
+def journal_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publications.journal_case_variants(read_metadata(spark, tables_dir))
+
+
+JOURNAL_CASE_VARIANTS_SQL = """
+WITH c AS (SELECT journal, count(title) AS publications FROM metadata WHERE journal IS NOT NULL GROUP BY journal),
+n AS (SELECT lower(trim(journal)) AS normalised, journal, publications,
+             count(*) OVER (PARTITION BY lower(trim(journal))) AS spellings FROM c)
+SELECT normalised, journal, publications FROM n WHERE spellings > 1
+"""
