@@ -3,8 +3,9 @@
 A report is one long table ``(section, item, measure, value)``: ``section`` names the
 statistic, ``item`` the group it describes (a column, a label, a journal, ...; several key
 values are joined with ``" | "``; NULL keys read ``<null>``), ``measure`` the quantity and
-``value`` its number. Sections are the same DataFrames the single jobs return, so a report
-agrees with them by construction; Spark plans the whole union as one job.
+``value`` its number. Grouped sections are the same DataFrames the single jobs return;
+the whole-table counts of the metadata audit come from one shared aggregate, so the table is
+read once for all of them. Spark plans the whole union as one job.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarframe.functions.columns import pct, pct_half_up, share
+from scholarframe.functions.dates import year_of
+from scholarframe.functions.text import is_garbled
 from scholarframe.operators import cleaning, coverage, encoding, keywords, publications, quality
+from scholarframe.schemas import ENCODING_COLUMNS
 from scholarframe.sources.tables import read_keywords, read_metadata, read_table
 
 REPORT_COLUMNS = ["section", "item", "measure", "value"]
@@ -38,23 +43,57 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _report_row(section: str, item: str, measure: str, value) -> F.Column:
+    return F.struct(
+        F.lit(section).alias("section"), F.lit(item).alias("item"), F.lit(measure).alias("measure"), value.cast("double").alias("value")
+    )
+
+
+def metadata_whole_table_sections(meta: DataFrame) -> DataFrame:
+    """Missing values (both rule sets), date validity and garbled text from one aggregate.
+
+    These sections are whole-table counts, so a single pass over the table computes all of
+    them; the results are the same as those of the single jobs.
+    """
+    original = quality.metadata_missing_rules(False)
+    corrected = quality.metadata_missing_rules(True)
+    year = year_of("pub_date")
+    measures = [F.count(F.lit(1)).alias("__rows")]
+    measures += [F.sum(F.when(rule, 1).otherwise(0)).alias(f"__mo{i}") for i, rule in enumerate(original.values())]
+    measures += [F.sum(F.when(rule, 1).otherwise(0)).alias(f"__mc{i}") for i, rule in enumerate(corrected.values())]
+    measures += [F.count_if(year.isNull()).alias("__invalid"), F.count_if(year.isNotNull()).alias("__valid")]
+    measures += [F.count_if(is_garbled(c)).alias(f"__g{i}") for i, c in enumerate(ENCODING_COLUMNS)]
+    one = meta.agg(*measures)
+    rows = F.col("__rows")
+    entries = [_report_row("missing_values", c, "pct_missing", pct_half_up(F.col(f"__mo{i}"), rows)) for i, c in enumerate(original)]
+    entries += [_report_row("missing_values_corrected", c, "pct_missing", pct_half_up(F.col(f"__mc{i}"), rows)) for i, c in enumerate(corrected)]
+    entries += [
+        _report_row("date_validity", "all", "invalid_dates", F.col("__invalid")),
+        _report_row("date_validity", "all", "valid_dates", F.col("__valid")),
+        _report_row("date_validity", "all", "invalid_share", share(F.col("__invalid"), rows)),
+    ]
+    for i, c in enumerate(ENCODING_COLUMNS):
+        entries += [
+            _report_row("garbled_text", c, "garbled_rows", F.col(f"__g{i}")),
+            _report_row("garbled_text", c, "pct_of_rows", pct(F.col(f"__g{i}"), rows)),
+        ]
+    return one.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+
 def metadata_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values, duplicates, multi-row share, date shapes, unrecognised dates, date
     validity, key uniqueness and encodings of the metadata table."""
     meta = read_metadata(spark, tables_dir)
     return _union(
         [
-            to_report(quality.metadata_missing_profile(meta), "missing_values", ["column_name"], ["pct_missing"]),
-            to_report(quality.metadata_missing_profile(meta, corrected=True), "missing_values_corrected", ["column_name"], ["pct_missing"]),
+            metadata_whole_table_sections(meta),
             to_report(quality.metadata_duplicates(meta), "duplicates", [], ["duplicate_rows"]),
             to_report(quality.flag_share(meta), "multi_row_share", ["multi_row_flag"], ["rows", "pct_of_total"]),
             to_report(quality.date_format_counts(meta), "date_formats", ["format"], ["rows"]),
             to_report(quality.date_format_counts(meta, rules="corrected"), "date_formats_corrected", ["format"], ["rows"]),
             to_report(quality.unrecognised_dates(meta), "unrecognised_dates", ["pub_date"], ["frequency", "pct_of_total"]),
-            to_report(quality.date_validity(meta), "date_validity", [], ["invalid_dates", "valid_dates", "invalid_share"]),
             to_report(quality.key_uniqueness(meta), "key_uniqueness", [], ["distinct_keys", "pct_distinct"]),
             to_report(encoding.encoding_profile(meta), "encodings", ["column_name", "encoding"], ["rows", "share"]),
-            to_report(encoding.garbled_counts(meta), "garbled_text", ["column_name"], ["garbled_rows", "pct_of_rows"]),
         ]
     )
 

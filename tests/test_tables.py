@@ -99,6 +99,13 @@ def test_reports_agree_with_single_jobs(spark, sf001):
     quality_report = reports.metadata_quality_report(spark, sf001)
     missing = {r["item"]: r["value"] for r in quality_report.where("section = 'missing_values'").collect()}
     assert missing == dict(mj.metadata_missing_profile(spark, sf001).collect())
+    corrected = {r["item"]: r["value"] for r in quality_report.where("section = 'missing_values_corrected'").collect()}
+    assert corrected == dict(mj.metadata_missing_profile_corrected(spark, sf001).collect())
+    garbled = {r["item"]: r["value"] for r in quality_report.where("section = 'garbled_text' AND measure = 'garbled_rows'").collect()}
+    assert garbled == {r["column_name"]: r["garbled_rows"] for r in mj.garbled_text_detection(spark, sf001).collect()}
+    validity = {r["measure"]: r["value"] for r in quality_report.where("section = 'date_validity'").collect()}
+    single = mj.date_validity(spark, sf001).first()
+    assert validity == {"invalid_dates": single["invalid_dates"], "valid_dates": single["valid_dates"], "invalid_share": single["invalid_share"]}
     kw_report = reports.keyword_quality_report(spark, sf001).collect()
     assert {r["section"] for r in kw_report} >= {"missing_values", "duplicates", "consistency", "key_uniqueness"}
     desc = reports.metadata_descriptive_report(spark, sf001)
