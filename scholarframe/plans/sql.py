@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect).
+"""SQL fragments shared by the expected-result SQL of the jobs (DuckDB dialect).
 
-The reference SQL states, independently of the DataFrame code, what a job returns; the
+The expected-result SQL states, independently of the DataFrame code, what a job returns; the
 tests run it with DuckDB over the same Parquet tables and compare. Fragments are written
 once here so every statement derives ``year``, date shapes and percentages the same way.
 """

@@ -1,4 +1,4 @@
-"""Jobs on the sf0.01 tables that have no reference SQL: lower-casing, approximations,
+"""Jobs on the sf0.01 tables that have no expected-result SQL: lower-casing, approximations,
 samples, lookups, legacy encodings and reports."""
 
 from __future__ import annotations
