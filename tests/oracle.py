@@ -30,6 +30,8 @@ def _norm(value):
         return round(float(value), 9)
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
+        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     if hasattr(value, "item"):
         return _norm(value.item())
     if hasattr(value, "isoformat") and not isinstance(value, str):
