@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarframe.operators import keywords, quality
-from scholarframe.plans.sql import pct_half_up_sql, pct_sql
+from scholarframe.plans.sql import lower_full_sql, pct_half_up_sql, pct_sql
 from scholarframe.schemas import KEYWORDS_COLUMNS
 from scholarframe.sources.tables import read_keywords
 
@@ -54,6 +54,14 @@ FROM keywords WHERE dkey IS NOT NULL
 """
 
 
+_BROKEN_CORRECTED = f"length(dkey) <> 32 OR coalesce(keywords_lc <> {lower_full_sql('keywords')}, false)"
+KEYWORD_CONSISTENCY_CORRECTED_SQL = f"""
+SELECT count(*) FILTER (WHERE {_BROKEN_CORRECTED}) AS inconsistent_rows,
+       {pct_sql(f"count(*) FILTER (WHERE {_BROKEN_CORRECTED})", "count(dkey)")} AS pct_inconsistent
+FROM keywords WHERE dkey IS NOT NULL
+"""
+
+
 def keyword_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.key_uniqueness(read_keywords(spark, tables_dir))
 

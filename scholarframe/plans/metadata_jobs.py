@@ -19,6 +19,7 @@ from scholarframe.plans.sql import (
     author_count_sql,
     date_format_sql,
     encoding_label_sql,
+    lower_full_sql,
     pct_half_up_sql,
     pct_sql,
     year_sql,
@@ -71,6 +72,13 @@ def add_lowercase_columns(spark: SparkSession, tables_dir: str, as_of: str = AS_
     return stored.select(*recent.columns)
 
 
+ADD_LOWERCASE_COLUMNS_SQL = f"""
+SELECT *, {lower_full_sql("title")} AS title_lwr, {lower_full_sql("author")} AS author_lwr,
+       {lower_full_sql("journal")} AS journal_lwr
+FROM ({POPULATE_RECENT_META_SQL})
+"""
+
+
 def publication_year_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta = read_metadata(spark, tables_dir)
     return meta.select("dkey", "pub_date", year_corrected("pub_date").alias("year"))

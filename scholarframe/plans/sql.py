@@ -46,6 +46,17 @@ def pct_half_up_sql(part: str, whole: str, decimals: int = 2) -> str:
     )
 
 
+def lower_full_sql(col: str) -> str:
+    """Full Unicode lower-casing in DuckDB, whose ``lower`` maps one character at a time.
+
+    Two rules of the full mapping change length or depend on neighbours: capital I with dot
+    above becomes ``i`` plus a combining dot above, and a capital sigma that ends a word
+    (a letter before it, none after) becomes final sigma.
+    """
+    final_sigma = f"regexp_replace({col}, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g')"
+    return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
+
+
 def pct_sql(part: str, whole: str) -> str:
     return f"(CASE WHEN ({whole}) > 0 THEN CAST(100 * ({part}) AS DOUBLE) / ({whole}) END)"
 
