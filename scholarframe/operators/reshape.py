@@ -32,3 +32,14 @@ def transpose_measures(df: DataFrame, measures: dict[str, str], name: str = "col
             F.array(*[F.struct(F.lit(label).alias(name), F.col(c).alias(value)) for label, c in measures.items()])
         ).alias("m")
     ).select("m.*")
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows of a table, or the first ``n`` in ``order_by`` order.
+
+    The limit is the point: Spark stops reading once it has ``n`` rows (or keeps a top-``n``
+    per task when ordered), so a preview never scans the whole table into one place.
+    """
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scholarframe.functions.dates import date_format, year_corrected
 from scholarframe.functions.text import HAS_HIGH_LATIN1, author_count
 from scholarframe.operators import cleaning, encoding, publications, quality
+from scholarframe.operators.reshape import preview
 from scholarframe.plans.sql import (
     LATIN1_BYTES_FORM_UTF8,
     author_count_sql,
@@ -176,7 +177,7 @@ AUTHOR_COUNTS_PER_ROW_SQL = f"SELECT dkey, author, {author_count_sql()} AS autho
 
 def metadata_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """A handful of rows to look at (the limit is the point of a preview)."""
-    return read_metadata(spark, tables_dir).limit(n)
+    return preview(read_metadata(spark, tables_dir), n)
 
 
 def lookup_by_dkey(spark: SparkSession, tables_dir: str) -> DataFrame:
