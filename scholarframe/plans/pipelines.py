@@ -55,7 +55,7 @@ def build_metadata(spark: SparkSession, dumps: Sequence[str] | str, out: str, as
     lines, blocks = dump_data_lines(spark, dumps)
     require_columns(blocks, METADATA_SCHEMA)
     rows = text_rows(lines, METADATA_SCHEMA)
-    typed, bad = load_typed(rows.select(*METADATA_SCHEMA.fieldNames(), "file_name", "line_no"), METADATA_SCHEMA)
+    typed, _ = load_typed(rows.select(*METADATA_SCHEMA.fieldNames(), "file_name", "line_no"), METADATA_SCHEMA)
     metadata = write_keyed(typed, _table(out, "metadata"), "dkey")
     rejects = materialize(
         rejects_from_lines(spark, dumps, lines, blocks, METADATA_SCHEMA), _table(out, "metadata_rejects")
@@ -85,7 +85,7 @@ def build_keywords(
         .parquet(parts_path)
     )
     parts = spark.read.parquet(parts_path)
-    typed, bad = load_typed(parts, KEYWORDS_SCHEMA)
+    typed, _ = load_typed(parts, KEYWORDS_SCHEMA)
     keywords = materialize(typed, _table(out, "keywords"))
     rejects = materialize(
         rejects_from_lines(spark, dumps, lines, blocks, KEYWORDS_SCHEMA), _table(out, "keyword_rejects")

@@ -8,6 +8,7 @@ current totals, from which the percentages are read.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +57,15 @@ def stream_keyword_missing_profile(
 
 
 def read_profile(spark: SparkSession, snapshot: str, columns: list[str]) -> DataFrame:
-    """Percent missing per column, rounded half up to two decimals, from the latest totals."""
-    current = spark.read.parquet(snapshot)
+    """Percent missing per column, rounded half up to two decimals, from the latest totals.
+
+    Before any row has arrived there is no snapshot yet, and every percentage is NULL.
+    """
+    try:
+        current = spark.read.parquet(snapshot)
+    except AnalysisException:
+        zero = ", ".join(["0 AS __rows"] + [f"0 AS `{c}`" for c in columns])
+        current = spark.sql(f"SELECT {zero}")
     long = current.select(
         "__rows",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in columns])).alias("m"),
