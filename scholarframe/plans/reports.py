@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarframe.functions.columns import pct, pct_half_up, share
-from scholarframe.functions.dates import year_of
-from scholarframe.functions.text import is_garbled
+from scholarframe.functions.dates import date_format, year_of
+from scholarframe.functions.text import encoding_label, is_garbled
 from scholarframe.operators import cleaning, coverage, encoding, keywords, publications, quality
 from scholarframe.schemas import ENCODING_COLUMNS
 from scholarframe.sources.tables import read_keywords, read_metadata, read_table
@@ -80,24 +80,87 @@ def metadata_whole_table_sections(meta: DataFrame) -> DataFrame:
     return one.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def metadata_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing values, duplicates, multi-row share, date shapes, unrecognised dates, date
-    validity, key uniqueness and encodings of the metadata table."""
-    meta = read_metadata(spark, tables_dir)
+def _grouping_id(all_cols: Sequence[str], grouped: Sequence[str]) -> int:
+    # Spark's grouping id sets a bit, first column highest, for every column not grouped.
+    n = len(all_cols)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in grouped)
+
+
+def metadata_grouped_sections(meta: DataFrame, k: int = 100) -> DataFrame:
+    """Multi-row share, date shapes, unrecognised dates, key uniqueness and encodings from
+    one grouping-sets aggregate, plus duplicates.
+
+    One scan feeds four narrow grouping sets (flag; raw date; key; the three encoding
+    labels), each combined map-side before a single shuffle. The grouped rows are written
+    once as a checkpoint in the shared folder, and every section is a small step over it;
+    date shapes are labelled per distinct raw date. Duplicates group on thirteen columns,
+    about one group per row, so they keep their own pass rather than being checkpointed.
+    """
+    labels = {f"__enc_{c}": encoding_label(c) for c in ENCODING_COLUMNS}
+    sets = [["multi_row_flag"], ["pub_date"], ["dkey"], list(labels)]
+    all_cols = list(dict.fromkeys(c for group in sets for c in group))
+    base = meta.select("multi_row_flag", "pub_date", "dkey", *[expr.alias(name) for name, expr in labels.items()])
+    grouped = (
+        base.groupingSets(sets, *all_cols)
+        .agg(F.count(F.lit(1)).alias("__n"), F.count("dkey").alias("__keyed"), F.grouping_id().alias("__gid"))
+        .checkpoint()
+    )
+
+    def groups(of: list[str]) -> DataFrame:
+        return grouped.where(F.col("__gid") == _grouping_id(all_cols, of))
+
+    flags = groups(sets[0]).select("multi_row_flag", F.col("__n").alias("rows"))
+    total = flags.agg(F.sum("rows").alias("__total"))
+    flag_share = quality.with_total(flags, total).select(
+        "multi_row_flag", "rows", pct_half_up(F.col("rows"), F.col("__total")).alias("pct_of_total")
+    )
+
+    dates = groups(sets[1]).select("pub_date", "__n", "__keyed")
+    shapes = [
+        dates.groupBy(date_format("pub_date", rules).alias("format")).agg(F.sum("__n").alias("rows"))
+        for rules in ("original", "corrected")
+    ]
+    other = dates.where(date_format("pub_date", "catch_all") == F.lit("other"))
+    unrecognised = (
+        quality.with_total(other, total)
+        .select("pub_date", F.col("__keyed").alias("frequency"), pct_half_up(F.col("__keyed"), F.col("__total"), 4).alias("pct_of_total"))
+        .orderBy(F.desc("frequency"), F.asc_nulls_first("pub_date"))
+        .limit(k)
+    )
+
+    keys = groups(sets[2]).where(F.col("dkey").isNotNull()).agg(
+        F.count(F.lit(1)).alias("distinct_keys"), F.sum("__n").alias("__keyed_rows")
+    )
+    uniqueness = keys.select("distinct_keys", pct(F.col("distinct_keys"), F.col("__keyed_rows")).alias("pct_distinct"))
+
+    complete = groups(sets[3]).dropna(subset=list(labels))
+    long = complete.select(
+        "__n", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__enc_{c}").alias("encoding")) for c in ENCODING_COLUMNS])).alias("l")
+    ).groupBy("l.column_name", "l.encoding").agg(F.sum("__n").alias("rows"))
+    encodings = long.select(
+        "column_name", "encoding", "rows", share(F.col("rows"), F.sum("rows").over(Window.partitionBy("column_name"))).alias("share")
+    )
+
     return _union(
         [
-            metadata_whole_table_sections(meta),
             to_report(quality.metadata_duplicates(meta), "duplicates", [], ["duplicate_rows"]),
-            to_report(quality.flag_share(meta), "multi_row_share", ["multi_row_flag"], ["rows", "pct_of_total"]),
-            to_report(quality.date_format_counts(meta), "date_formats", ["format"], ["rows"]),
-            to_report(quality.date_format_counts(meta, rules="corrected"), "date_formats_corrected", ["format"], ["rows"]),
-            to_report(quality.unrecognised_dates(meta), "unrecognised_dates", ["pub_date"], ["frequency", "pct_of_total"]),
-            to_report(quality.key_uniqueness(meta), "key_uniqueness", [], ["distinct_keys", "pct_distinct"]),
-            to_report(encoding.encoding_profile(meta), "encodings", ["column_name", "encoding"], ["rows", "share"]),
+            to_report(flag_share, "multi_row_share", ["multi_row_flag"], ["rows", "pct_of_total"]),
+            to_report(shapes[0], "date_formats", ["format"], ["rows"]),
+            to_report(shapes[1], "date_formats_corrected", ["format"], ["rows"]),
+            to_report(unrecognised, "unrecognised_dates", ["pub_date"], ["frequency", "pct_of_total"]),
+            to_report(uniqueness, "key_uniqueness", [], ["distinct_keys", "pct_distinct"]),
+            to_report(encodings, "encodings", ["column_name", "encoding"], ["rows", "share"]),
         ]
     )
 
 
+def metadata_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values, duplicates, multi-row share, date shapes, unrecognised dates, date
+    validity, key uniqueness and encodings of the metadata table, in three passes over it."""
+    meta = read_metadata(spark, tables_dir)
+    return _union([metadata_whole_table_sections(meta), metadata_grouped_sections(meta)])
+
+
 def keyword_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values, duplicates, consistency and key uniqueness of the keywords table."""
     kw = read_keywords(spark, tables_dir)

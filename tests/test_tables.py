@@ -103,6 +103,25 @@ def test_reports_agree_with_single_jobs(spark, sf001):
     assert corrected == dict(mj.metadata_missing_profile_corrected(spark, sf001).collect())
     garbled = {r["item"]: r["value"] for r in quality_report.where("section = 'garbled_text' AND measure = 'garbled_rows'").collect()}
     assert garbled == {r["column_name"]: r["garbled_rows"] for r in mj.garbled_text_detection(spark, sf001).collect()}
+    sections = {}
+    for r in quality_report.collect():
+        sections.setdefault(r["section"], {})[(r["item"], r["measure"])] = r["value"]
+
+    def single(df, items, measures):
+        out = {}
+        for r in df.collect():
+            item = " | ".join("<null>" if r[c] is None else str(r[c]) for c in items) if items else "all"
+            for m in measures:
+                out[(item, m)] = None if r[m] is None else float(r[m])
+        return out
+
+    assert sections["duplicates"] == single(mj.metadata_duplicates(spark, sf001), [], ["duplicate_rows"])
+    assert sections["multi_row_share"] == single(mj.multi_row_share(spark, sf001), ["multi_row_flag"], ["rows", "pct_of_total"])
+    assert sections["date_formats"] == single(mj.date_format_counts(spark, sf001), ["format"], ["rows"])
+    assert sections["date_formats_corrected"] == single(mj.date_format_counts_corrected(spark, sf001), ["format"], ["rows"])
+    assert sections["unrecognised_dates"] == single(mj.unrecognised_dates(spark, sf001), ["pub_date"], ["frequency", "pct_of_total"])
+    assert sections["key_uniqueness"] == single(mj.metadata_key_uniqueness(spark, sf001), [], ["distinct_keys", "pct_distinct"])
+    assert sections["encodings"] == single(mj.encoding_profile(spark, sf001), ["column_name", "encoding"], ["rows", "share"])
     validity = {r["measure"]: r["value"] for r in quality_report.where("section = 'date_validity'").collect()}
     single = mj.date_validity(spark, sf001).first()
     assert validity == {"invalid_dates": single["invalid_dates"], "valid_dates": single["valid_dates"], "invalid_share": single["invalid_share"]}
