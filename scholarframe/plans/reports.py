@@ -161,17 +161,48 @@ def metadata_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([metadata_whole_table_sections(meta), metadata_grouped_sections(meta)])
 
 
+def keyword_whole_table_sections(kw: DataFrame) -> DataFrame:
+    """Missing values and consistency (both rule sets each) and key uniqueness in one pass.
+
+    The distinct-key count is de-duplicated map-side by key first, so the sentinel key that
+    holds many rows is combined before the shuffle.
+    """
+    original = quality.keyword_missing_rules(False)
+    corrected = quality.keyword_missing_rules(True)
+    kwd, lc = F.col("keywords"), F.col("keywords_lc")
+    bad_key = F.length("dkey") != 32
+    broken = {
+        "consistency": bad_key | F.coalesce(lc != kwd, F.lit(False)),
+        "consistency_corrected": bad_key | F.coalesce(lc != F.lower(kwd), F.lit(False)),
+    }
+    measures = [F.count(F.lit(1)).alias("__rows"), F.count("dkey").alias("__keyed"), F.count_distinct("dkey").alias("__distinct")]
+    measures += [F.sum(F.when(rule, 1).otherwise(0)).alias(f"__mo{i}") for i, rule in enumerate(original.values())]
+    measures += [F.sum(F.when(rule, 1).otherwise(0)).alias(f"__mc{i}") for i, rule in enumerate(corrected.values())]
+    measures += [F.count(F.when(test, F.col("dkey"))).alias(f"__b{i}") for i, test in enumerate(broken.values())]
+    one = kw.agg(*measures)
+    rows, keyed = F.col("__rows"), F.col("__keyed")
+    entries = [_report_row("missing_values", c, "pct_missing", pct_half_up(F.col(f"__mo{i}"), rows)) for i, c in enumerate(original)]
+    entries += [_report_row("missing_values_corrected", c, "pct_missing", pct_half_up(F.col(f"__mc{i}"), rows)) for i, c in enumerate(corrected)]
+    for i, section in enumerate(broken):
+        entries += [
+            _report_row(section, "all", "inconsistent_rows", F.col(f"__b{i}")),
+            _report_row(section, "all", "pct_inconsistent", pct(F.col(f"__b{i}"), keyed)),
+        ]
+    entries += [
+        _report_row("key_uniqueness", "all", "distinct_keys", F.col("__distinct")),
+        _report_row("key_uniqueness", "all", "pct_distinct", pct(F.col("__distinct"), keyed)),
+    ]
+    return one.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+
 def keyword_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing values, duplicates, consistency and key uniqueness of the keywords table."""
+    """Missing values, duplicates, consistency and key uniqueness of the keywords table, in
+    two passes over it."""
     kw = read_keywords(spark, tables_dir)
     return _union(
         [
-            to_report(quality.keyword_missing_profile(kw), "missing_values", ["column_name"], ["pct_missing"]),
-            to_report(quality.keyword_missing_profile(kw, corrected=True), "missing_values_corrected", ["column_name"], ["pct_missing"]),
+            keyword_whole_table_sections(kw),
             to_report(quality.keyword_duplicates(kw), "duplicates", [], ["duplicate_rows", "first_copies"]),
-            to_report(quality.keyword_consistency(kw), "consistency", [], ["inconsistent_rows", "pct_inconsistent"]),
-            to_report(quality.keyword_consistency(kw, corrected=True), "consistency_corrected", [], ["inconsistent_rows", "pct_inconsistent"]),
-            to_report(quality.key_uniqueness(kw), "key_uniqueness", [], ["distinct_keys", "pct_distinct"]),
         ]
     )
 

@@ -123,10 +123,17 @@ def test_reports_agree_with_single_jobs(spark, sf001):
     assert sections["key_uniqueness"] == single(mj.metadata_key_uniqueness(spark, sf001), [], ["distinct_keys", "pct_distinct"])
     assert sections["encodings"] == single(mj.encoding_profile(spark, sf001), ["column_name", "encoding"], ["rows", "share"])
     validity = {r["measure"]: r["value"] for r in quality_report.where("section = 'date_validity'").collect()}
-    single = mj.date_validity(spark, sf001).first()
-    assert validity == {"invalid_dates": single["invalid_dates"], "valid_dates": single["valid_dates"], "invalid_share": single["invalid_share"]}
-    kw_report = reports.keyword_quality_report(spark, sf001).collect()
-    assert {r["section"] for r in kw_report} >= {"missing_values", "duplicates", "consistency", "key_uniqueness"}
+    validity_row = mj.date_validity(spark, sf001).first()
+    assert validity == {m: validity_row[m] for m in ("invalid_dates", "valid_dates", "invalid_share")}
+    kw_sections = {}
+    for r in reports.keyword_quality_report(spark, sf001).collect():
+        kw_sections.setdefault(r["section"], {})[(r["item"], r["measure"])] = r["value"]
+    assert kw_sections["missing_values"] == single(kj.keyword_missing_profile(spark, sf001), ["column_name"], ["pct_missing"])
+    assert kw_sections["missing_values_corrected"] == single(kj.keyword_missing_profile_corrected(spark, sf001), ["column_name"], ["pct_missing"])
+    assert kw_sections["duplicates"] == single(kj.keyword_duplicates(spark, sf001), [], ["duplicate_rows", "first_copies"])
+    assert kw_sections["consistency"] == single(kj.keyword_consistency(spark, sf001), [], ["inconsistent_rows", "pct_inconsistent"])
+    assert kw_sections["consistency_corrected"] == single(kj.keyword_consistency_corrected(spark, sf001), [], ["inconsistent_rows", "pct_inconsistent"])
+    assert kw_sections["key_uniqueness"] == single(kj.keyword_key_uniqueness(spark, sf001), [], ["distinct_keys", "pct_distinct"])
     desc = reports.metadata_descriptive_report(spark, sf001)
     total = desc.where("section = 'publication_total'").first()["value"]
     assert total == mj.publication_total(spark, sf001).first()["publications"]
