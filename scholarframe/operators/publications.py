@@ -50,7 +50,11 @@ def selected_journal_counts(
     rows = meta
     if years is not None:
         rows = rows.where(year_of("pub_date").between(years[0], years[1]))
-    counts = publications_by_journal(rows)
+    return journals_matching(publications_by_journal(rows), names, name_col)
+
+
+def journals_matching(counts: DataFrame, names: DataFrame, name_col: str = "journal") -> DataFrame:
+    """Rows of a per-journal count frame whose upper-cased journal contains an upper-cased name."""
     matched = containment_pairs(
         counts.select(F.upper("journal").alias("u")), "u", names.select(F.upper(name_col).alias("n")), "n"
     ).select(F.col("value").alias("__u")).distinct()
@@ -66,24 +70,32 @@ def author_piece_counts(meta: DataFrame, col: str = "author") -> DataFrame:
     )
 
 
+def pieces_matching(pieces: DataFrame, names: DataFrame, name_col: str = "author") -> DataFrame:
+    """Author pieces (with their counts) that contain a trimmed name, case-sensitively."""
+    matched = containment_pairs(pieces, "author", names.select(F.trim(name_col).alias("n")), "n")
+    keep = matched.select(F.col("value").alias("author")).distinct()
+    return pieces.join(keep, "author", "left_semi")
+
+
+def credit_pieces(pieces: DataFrame, names: DataFrame, name_col: str = "author") -> DataFrame:
+    """Sum the counts of the pieces containing each trimmed name; a piece may credit several."""
+    pairs = containment_pairs(pieces, "author", names.select(F.trim(name_col).alias("n")), "n")
+    credited = pieces.join(pairs, pieces["author"] == pairs["value"])
+    return credited.groupBy(F.col("name").alias("author")).agg(F.sum("publications").cast("long").alias("publications"))
+
+
 def selected_author_counts(meta: DataFrame, names: DataFrame, name_col: str = "author") -> DataFrame:
     """Publications per raw author piece that contains a selected name (case-sensitive).
 
     Names are trimmed of blanks. Pieces are counted first, then the distinct pieces are
     matched against the names.
     """
-    pieces = author_piece_counts(meta)
-    matched = containment_pairs(pieces, "author", names.select(F.trim(name_col).alias("n")), "n")
-    keep = matched.select(F.col("value").alias("author")).distinct()
-    return pieces.join(keep, "author", "left_semi")
+    return pieces_matching(author_piece_counts(meta), names, name_col)
 
 
 def canonical_author_counts(meta: DataFrame, names: DataFrame, name_col: str = "author") -> DataFrame:
     """Credit each raw author piece to every selected name it contains and sum per name."""
-    pieces = author_piece_counts(meta)
-    pairs = containment_pairs(pieces, "author", names.select(F.trim(name_col).alias("n")), "n")
-    credited = pieces.join(pairs, pieces["author"] == pairs["value"])
-    return credited.groupBy(F.col("name").alias("author")).agg(F.sum("publications").cast("long").alias("publications"))
+    return credit_pieces(author_piece_counts(meta), names, name_col)
 
 
 def author_journal_counts(recent: DataFrame, patterns: Sequence[str] = PLACEHOLDER_AUTHOR_PATTERNS) -> DataFrame:

@@ -207,51 +207,118 @@ def keyword_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def keyword_descriptive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_descriptive_report(spark: SparkSession, tables_dir: str, k_documents: int = 1000, k_keywords: int = 10) -> DataFrame:
     """Mean scores per document, keywords per document, score range, top keywords and the
-    score and token distributions."""
+    score and token distributions, in two passes over the table.
+
+    One grouped pass per document gives both mean scores, the distinct keyword count and the
+    score range; one grouping-sets pass counts rows per score, per token count and per
+    keyword. Both results are checkpointed in the shared folder and the sections are small
+    steps over them.
+    """
     kw = read_keywords(spark, tables_dir)
+    score = F.col("keyword_score")
+    per_doc = (
+        kw.groupBy("dkey")
+        .agg(
+            F.avg(score).alias("__all"),
+            F.avg(F.when(score >= 0, score)).alias("__present"),
+            F.count_distinct("keywords").alias("__distinct"),
+            F.min(score).alias("__min"),
+            F.max(score).alias("__max"),
+        )
+        .checkpoint()
+    )
+    top = per_doc.orderBy(F.desc_nulls_first("__all"), F.asc_nulls_first("dkey")).limit(k_documents)
+    relevant = per_doc.where(F.col("__present").isNotNull()).orderBy(F.asc("__present"), F.asc_nulls_first("dkey")).limit(k_documents)
+    whole = per_doc.agg(
+        F.avg("__distinct").alias("avg_keywords"), F.min("__min").alias("min_score"), F.max("__max").alias("max_score")
+    )
+
+    value_sets = [["keyword_score"], ["keyword_tokens"], ["keywords"]]
+    value_cols = ["keyword_score", "keyword_tokens", "keywords"]
+    counted = (
+        kw.select(*value_cols)
+        .groupingSets(value_sets, *value_cols)
+        .agg(
+            F.count("keyword_score").alias("__score_rows"),
+            F.count("keyword_tokens").alias("__token_rows"),
+            F.count("keywords").alias("__keyword_rows"),
+            F.grouping_id().alias("__gid"),
+        )
+        .checkpoint()
+    )
+
+    def of(group: list[str]) -> DataFrame:
+        return counted.where(F.col("__gid") == _grouping_id(value_cols, group))
+
+    scores = of(["keyword_score"]).select("keyword_score", F.col("__score_rows").alias("frequency"))
+    tokens = of(["keyword_tokens"]).select("keyword_tokens", F.col("__token_rows").alias("frequency"))
+    top_words = (
+        of(["keywords"])
+        .select("keywords", F.col("__keyword_rows").alias("rows"))
+        .orderBy(F.desc("rows"), F.asc_nulls_last("keywords"))
+        .limit(k_keywords)
+    )
     return _union(
         [
-            to_report(keywords.top_documents_by_score(kw), "top_documents_by_score", ["dkey"], ["avg_score"]),
-            to_report(keywords.most_relevant_documents(kw), "most_relevant_documents", ["dkey"], ["avg_score"]),
-            to_report(keywords.keywords_per_document(kw), "keywords_per_document", [], ["avg_keywords"]),
-            to_report(keywords.keyword_score_range(kw), "score_range", [], ["min_score", "max_score"]),
-            to_report(keywords.top_keywords(kw), "top_keywords", ["keywords"], ["rows"]),
-            to_report(keywords.keyword_score_distribution(kw), "score_distribution", ["keyword_score"], ["frequency"]),
-            to_report(keywords.keyword_token_distribution(kw), "token_distribution", ["keyword_tokens"], ["frequency"]),
+            to_report(top.select("dkey", F.col("__all").cast("double").alias("avg_score")), "top_documents_by_score", ["dkey"], ["avg_score"]),
+            to_report(relevant.select("dkey", F.col("__present").cast("double").alias("avg_score")), "most_relevant_documents", ["dkey"], ["avg_score"]),
+            to_report(whole, "keywords_per_document", [], ["avg_keywords"]),
+            to_report(whole, "score_range", [], ["min_score", "max_score"]),
+            to_report(top_words, "top_keywords", ["keywords"], ["rows"]),
+            to_report(scores, "score_distribution", ["keyword_score"], ["frequency"]),
+            to_report(tokens, "token_distribution", ["keyword_tokens"], ["frequency"]),
         ]
     )
 
 
-def metadata_descriptive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals, yearly and journal counts, top lists, selected journals and authors and the
-    comparisons with the external catalogue."""
+def metadata_descriptive_report(spark: SparkSession, tables_dir: str, as_of: str = "2021-12-31") -> DataFrame:
+    """Totals, yearly and journal counts, top lists, selected journals and authors, the
+    comparisons with the external catalogue and the most-authored records.
+
+    Three passes over the table: publications per (journal, year), from which every journal
+    and year statistic follows; publications per raw author piece, from which every author
+    statistic follows; and the recent table for the most-authored records. The two count
+    tables are checkpointed in the shared folder; they hold one row per journal and year and
+    one per distinct author piece.
+    """
     meta = read_metadata(spark, tables_dir)
-    clean = cleaning.clean_metadata(meta)
-    recent = cleaning.recent_metadata(meta, "2021-12-31")
     journals_cat = read_table(spark, tables_dir, "catalogue_journals")
     authors_cat = read_table(spark, tables_dir, "catalogue_authors")
     aliases = read_table(spark, tables_dir, "journal_aliases")
-    selected = publications.selected_journal_counts(meta, journals_cat)
+
+    per_journal_year = publications.publications_by_journal_year(meta).checkpoint()
+    pubs = F.sum("publications").cast("long").alias("publications")
+    total = per_journal_year.agg(F.coalesce(pubs, F.lit(0).cast("long")).alias("publications"))
+    by_year = per_journal_year.groupBy("year").agg(pubs)
+    top_years = by_year.where(F.col("year").isNotNull()).orderBy(F.desc("publications"), F.asc("year")).limit(10)
+    by_journal = per_journal_year.groupBy("journal").agg(pubs)
+    top_journals = by_journal.where(~F.col("journal").eqNullSafe("")).orderBy(
+        F.desc("publications"), F.asc_nulls_last("journal")
+    ).limit(25)
+    history = per_journal_year.where(F.col("year").isNotNull()).join(
+        F.broadcast(top_journals.select(F.col("journal").alias("__j"))), F.col("journal").eqNullSafe(F.col("__j")), "left_semi"
+    )
+    selected = publications.journals_matching(by_journal, journals_cat)
+    recent_years = per_journal_year.where(F.col("year").between(2018, 2021)).groupBy("journal").agg(pubs)
+    selected_recent = publications.journals_matching(recent_years, journals_cat)
     merged = coverage.merge_aliases(selected, "journal", aliases)
-    canonical = publications.canonical_author_counts(meta, authors_cat)
+
+    pieces = publications.author_piece_counts(meta).checkpoint()
+    canonical = publications.credit_pieces(pieces, authors_cat)
+    recent = cleaning.recent_metadata(meta, as_of)
     return _union(
         [
-            to_report(publications.publication_total(clean), "publication_total", [], ["publications"]),
-            to_report(publications.publications_by_year(clean), "publications_by_year", ["year"], ["publications"]),
-            to_report(publications.top_years(clean), "top_years", ["year"], ["publications"]),
-            to_report(publications.top_journals(meta), "top_journals", ["journal"], ["publications"]),
-            to_report(publications.top_journal_history(meta), "top_journal_history", ["journal", "year"], ["publications"]),
+            to_report(total, "publication_total", [], ["publications"]),
+            to_report(by_year, "publications_by_year", ["year"], ["publications"]),
+            to_report(top_years, "top_years", ["year"], ["publications"]),
+            to_report(top_journals, "top_journals", ["journal"], ["publications"]),
+            to_report(history, "top_journal_history", ["journal", "year"], ["publications"]),
             to_report(selected, "selected_journals", ["journal"], ["publications"]),
-            to_report(
-                publications.selected_journal_counts(meta, journals_cat, years=(2018, 2021)),
-                "selected_journals_2018_2021",
-                ["journal"],
-                ["publications"],
-            ),
+            to_report(selected_recent, "selected_journals_2018_2021", ["journal"], ["publications"]),
             to_report(coverage.compare_journal_coverage(merged, journals_cat), "journal_coverage", ["journal", "source"], ["publications"]),
-            to_report(publications.selected_author_counts(meta, authors_cat), "selected_authors", ["author"], ["publications"]),
+            to_report(publications.pieces_matching(pieces, authors_cat), "selected_authors", ["author"], ["publications"]),
             to_report(canonical, "canonical_authors", ["author"], ["publications"]),
             to_report(coverage.compare_author_coverage(canonical, authors_cat), "author_coverage", ["author", "source"], ["publications"]),
             to_report(publications.most_authored(recent), "most_authored", ["dkey", "title_24"], ["author_count"]),

@@ -4,10 +4,12 @@ samples, lookups, legacy encodings and reports."""
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 from math import ceil
 
 import duckdb
 
+from scholarframe.plans import coverage_jobs as cj
 from scholarframe.plans import keyword_jobs as kj
 from scholarframe.plans import metadata_jobs as mj
 from scholarframe.plans import reports
@@ -95,6 +97,10 @@ def test_legacy_encodings_cover_invalid_lines(spark, sf001):
     assert all(r["encoding"] for r in rows)
 
 
+def plain(value) -> str:
+    return format(value, "f") if isinstance(value, Decimal) else str(value)
+
+
 def test_reports_agree_with_single_jobs(spark, sf001):
     quality_report = reports.metadata_quality_report(spark, sf001)
     missing = {r["item"]: r["value"] for r in quality_report.where("section = 'missing_values'").collect()}
@@ -110,7 +116,7 @@ def test_reports_agree_with_single_jobs(spark, sf001):
     def single(df, items, measures):
         out = {}
         for r in df.collect():
-            item = " | ".join("<null>" if r[c] is None else str(r[c]) for c in items) if items else "all"
+            item = " | ".join("<null>" if r[c] is None else plain(r[c]) for c in items) if items else "all"
             for m in measures:
                 out[(item, m)] = None if r[m] is None else float(r[m])
         return out
@@ -134,7 +140,28 @@ def test_reports_agree_with_single_jobs(spark, sf001):
     assert kw_sections["consistency"] == single(kj.keyword_consistency(spark, sf001), [], ["inconsistent_rows", "pct_inconsistent"])
     assert kw_sections["consistency_corrected"] == single(kj.keyword_consistency_corrected(spark, sf001), [], ["inconsistent_rows", "pct_inconsistent"])
     assert kw_sections["key_uniqueness"] == single(kj.keyword_key_uniqueness(spark, sf001), [], ["distinct_keys", "pct_distinct"])
-    desc = reports.metadata_descriptive_report(spark, sf001)
-    total = desc.where("section = 'publication_total'").first()["value"]
-    assert total == mj.publication_total(spark, sf001).first()["publications"]
-    assert reports.keyword_descriptive_report(spark, sf001).where("section = 'top_keywords'").count() == 10
+    desc = {}
+    for r in reports.metadata_descriptive_report(spark, sf001).collect():
+        desc.setdefault(r["section"], {})[(r["item"], r["measure"])] = r["value"]
+    pubs = ["publications"]
+    assert desc["publication_total"] == single(mj.publication_total(spark, sf001), [], pubs)
+    assert desc["publications_by_year"] == single(mj.publications_by_year(spark, sf001), ["year"], pubs)
+    assert desc["top_years"] == single(mj.top_years(spark, sf001), ["year"], pubs)
+    assert desc["top_journals"] == single(mj.top_journals(spark, sf001), ["journal"], pubs)
+    assert desc["top_journal_history"] == single(mj.top_journal_history(spark, sf001), ["journal", "year"], pubs)
+    assert desc["selected_journals"] == single(cj.selected_journal_counts(spark, sf001), ["journal"], pubs)
+    assert desc["selected_journals_2018_2021"] == single(cj.selected_journal_counts_2018_2021(spark, sf001), ["journal"], pubs)
+    assert desc["journal_coverage"] == single(cj.compare_journal_coverage(spark, sf001), ["journal", "source"], pubs)
+    assert desc["selected_authors"] == single(cj.selected_author_counts(spark, sf001), ["author"], pubs)
+    assert desc["canonical_authors"] == single(cj.canonical_author_counts(spark, sf001), ["author"], pubs)
+    assert desc["author_coverage"] == single(cj.compare_author_coverage(spark, sf001), ["author", "source"], pubs)
+    kd = {}
+    for r in reports.keyword_descriptive_report(spark, sf001).collect():
+        kd.setdefault(r["section"], {})[(r["item"], r["measure"])] = r["value"]
+    assert kd["top_documents_by_score"] == single(kj.top_documents_by_score(spark, sf001), ["dkey"], ["avg_score"])
+    assert kd["most_relevant_documents"] == single(kj.most_relevant_documents(spark, sf001), ["dkey"], ["avg_score"])
+    assert kd["keywords_per_document"] == single(kj.keywords_per_document(spark, sf001), [], ["avg_keywords"])
+    assert kd["score_range"] == single(kj.keyword_score_range(spark, sf001), [], ["min_score", "max_score"])
+    assert kd["top_keywords"] == single(kj.top_keywords(spark, sf001), ["keywords"], ["rows"])
+    assert kd["score_distribution"] == single(kj.keyword_score_distribution(spark, sf001), ["keyword_score"], ["frequency"])
+    assert kd["token_distribution"] == single(kj.keyword_token_distribution(spark, sf001), ["keyword_tokens"], ["frequency"])
