@@ -13,10 +13,12 @@ KW_COLS = ", ".join(KEYWORDS_COLUMNS)
 
 
 def keyword_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent missing per keyword column under the original rules."""
     return quality.keyword_missing_profile(read_keywords(spark, tables_dir))
 
 
 def keyword_missing_profile_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent missing per keyword column, NULL and negative numbers counted as missing."""
     return quality.keyword_missing_profile(read_keywords(spark, tables_dir), corrected=True)
 
 
@@ -40,10 +42,12 @@ KEYWORD_MISSING_PROFILE_CORRECTED_SQL = _keyword_missing_sql(True)
 
 
 def keyword_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed rows whose key is malformed or whose keyword differs from its lower-case column."""
     return quality.keyword_consistency(read_keywords(spark, tables_dir))
 
 
 def keyword_consistency_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same, comparing the lower-case column with the lower-cased keyword."""
     return quality.keyword_consistency(read_keywords(spark, tables_dir), corrected=True)
 
 
@@ -63,6 +67,7 @@ FROM keywords WHERE dkey IS NOT NULL
 
 
 def keyword_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct document keys in keywords and their percent of keyed rows."""
     return quality.key_uniqueness(read_keywords(spark, tables_dir))
 
 
@@ -72,10 +77,12 @@ SELECT count(DISTINCT dkey) AS distinct_keys, {pct_sql("count(DISTINCT dkey)", "
 
 
 def approx_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct document keys, with the exact keyed rows."""
     return quality.approx_key_uniqueness(read_keywords(spark, tables_dir))
 
 
 def keyword_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus copies and first copies of keyword rows over all columns."""
     return quality.keyword_duplicates(read_keywords(spark, tables_dir))
 
 
@@ -87,6 +94,7 @@ FROM keywords
 
 
 def keyword_copy_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyword row with its copy number within its group of identical rows."""
     return quality.with_copy_number(read_keywords(spark, tables_dir))
 
 
@@ -96,6 +104,7 @@ SELECT {KW_COLS}, CAST(row_number() OVER (PARTITION BY {KW_COLS}) AS INTEGER) AS
 
 
 def keywords_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean number of distinct keywords per document."""
     return keywords.keywords_per_document(read_keywords(spark, tables_dir))
 
 
@@ -105,6 +114,7 @@ SELECT avg(n) AS avg_keywords FROM (SELECT dkey, count(DISTINCT keywords) AS n F
 
 
 def keyword_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest keyword score."""
     return keywords.keyword_score_range(read_keywords(spark, tables_dir))
 
 
@@ -112,6 +122,7 @@ KEYWORD_SCORE_RANGE_SQL = "SELECT min(keyword_score) AS min_score, max(keyword_s
 
 
 def document_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest keyword score per document."""
     return keywords.keyword_score_range(read_keywords(spark, tables_dir), by="dkey")
 
 
@@ -121,6 +132,7 @@ DOCUMENT_SCORE_RANGE_SQL = (
 
 
 def keyword_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per exact keyword score."""
     return keywords.keyword_score_distribution(read_keywords(spark, tables_dir))
 
 
@@ -130,6 +142,7 @@ KEYWORD_SCORE_DISTRIBUTION_SQL = (
 
 
 def keyword_token_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per keyword length in tokens."""
     return keywords.keyword_token_distribution(read_keywords(spark, tables_dir))
 
 
@@ -139,6 +152,7 @@ KEYWORD_TOKEN_DISTRIBUTION_SQL = (
 
 
 def top_documents_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 1000 documents with the highest mean score, as the original ranks them."""
     return keywords.top_documents_by_score(read_keywords(spark, tables_dir), k=1000)
 
 
@@ -149,6 +163,7 @@ ORDER BY avg(keyword_score) DESC NULLS FIRST, dkey ASC NULLS FIRST LIMIT 1000
 
 
 def most_relevant_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 1000 documents with the lowest (most relevant) mean present score."""
     return keywords.most_relevant_documents(read_keywords(spark, tables_dir), k=1000)
 
 
@@ -159,6 +174,7 @@ ORDER BY avg(keyword_score) ASC, dkey ASC NULLS FIRST LIMIT 1000
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent keywords."""
     return keywords.top_keywords(read_keywords(spark, tables_dir), k=10)
 
 
@@ -169,8 +185,10 @@ ORDER BY rows DESC, keywords ASC NULLS LAST LIMIT 10
 
 
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent keywords with estimated counts, from a one-pass sketch."""
     return keywords.approx_top_keywords(read_keywords(spark, tables_dir), k=10)
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate keyword score quantiles."""
     return keywords.approx_score_quantiles(read_keywords(spark, tables_dir))

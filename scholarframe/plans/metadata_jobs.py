@@ -63,6 +63,7 @@ FROM metadata WHERE {YEAR} BETWEEN 2001 AND 2021
 
 
 def recent_view(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The recent table as a view (not stored): distinct observations of the 21 years up to ``as_of``."""
     return cleaning.recent_metadata(read_metadata(spark, tables_dir), as_of)
 
 
@@ -81,6 +82,7 @@ FROM ({POPULATE_RECENT_META_SQL})
 
 
 def publication_year_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication year after skipping leading white space, for every row."""
     meta = read_metadata(spark, tables_dir)
     return meta.select("dkey", "pub_date", year_corrected("pub_date").alias("year"))
 
@@ -91,6 +93,7 @@ SELECT dkey, pub_date, {year_sql("regexp_replace(pub_date, '^[ \\t\\n\\r]+', '')
 
 
 def date_format_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-shape labels of every row under the original, catch-all and corrected rules."""
     meta = read_metadata(spark, tables_dir)
     return meta.select(
         "dkey",
@@ -110,6 +113,7 @@ FROM metadata
 
 
 def missing_journal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 1000 rows whose journal is a missing-value sentinel, to see where journals are lost."""
     return cleaning.missing_rows(read_metadata(spark, tables_dir), "journal")
 
 
@@ -147,6 +151,7 @@ WHERE EXISTS (SELECT 1 FROM catalogue_authors c WHERE contains(m.author, trim(c.
 
 
 def exclude_placeholder_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose author string is a real list of names, not a placeholder."""
     return cleaning.exclude_patterns(read_metadata(spark, tables_dir), "author")
 
 
@@ -158,6 +163,7 @@ WHERE author IS NOT NULL AND author <> ''
 
 
 def explode_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listed author piece, with its 1-based position."""
     return cleaning.explode_authors(read_metadata(spark, tables_dir))
 
 
@@ -168,6 +174,7 @@ FROM (SELECT dkey, string_split(author, ';') AS parts FROM metadata WHERE author
 
 
 def author_counts_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of listed authors of every row."""
     meta = read_metadata(spark, tables_dir)
     return meta.select("dkey", "author", author_count("author").alias("author_count"))
 
@@ -199,10 +206,12 @@ SELECT {META_COLS} FROM metadata WHERE dkey IN (SELECT dkey FROM keywords WHERE
 
 
 def metadata_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent missing per metadata column under the original rules (NULL is not missing)."""
     return quality.metadata_missing_profile(read_metadata(spark, tables_dir))
 
 
 def metadata_missing_profile_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent missing per metadata column, NULL counted as missing."""
     return quality.metadata_missing_profile(read_metadata(spark, tables_dir), corrected=True)
 
 
@@ -227,6 +236,7 @@ METADATA_MISSING_PROFILE_CORRECTED_SQL = _metadata_missing_sql(True)
 
 
 def metadata_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus copies of observations over the thirteen identifying columns."""
     return quality.metadata_duplicates(read_metadata(spark, tables_dir))
 
 
@@ -236,6 +246,7 @@ SELECT CAST((SELECT count(*) FROM metadata) - (SELECT count(*) FROM (SELECT DIST
 
 
 def multi_row_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and percent of all rows per multi-row flag value."""
     return quality.flag_share(read_metadata(spark, tables_dir), "multi_row_flag")
 
 
@@ -246,6 +257,7 @@ FROM metadata GROUP BY multi_row_flag
 
 
 def metadata_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct document keys in metadata and their percent of keyed rows."""
     return quality.key_uniqueness(read_metadata(spark, tables_dir))
 
 
@@ -255,6 +267,7 @@ SELECT count(DISTINCT dkey) AS distinct_keys, {pct_sql("count(DISTINCT dkey)", "
 
 
 def date_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with and without a usable publication year, and the share without."""
     return quality.date_validity(read_metadata(spark, tables_dir))
 
 
@@ -277,10 +290,12 @@ SELECT pub_date, count(title) AS frequency FROM metadata WHERE {YEAR} IS NULL GR
 
 
 def date_format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per date shape under the original labelling rules."""
     return quality.date_format_counts(read_metadata(spark, tables_dir), rules="original")
 
 
 def date_format_counts_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per date shape under the repaired labelling rules."""
     return quality.date_format_counts(read_metadata(spark, tables_dir), rules="corrected")
 
 
@@ -291,6 +306,7 @@ DATE_FORMAT_COUNTS_CORRECTED_SQL = (
 
 
 def unrecognised_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 commonest raw dates that no date shape recognises, with their share."""
     return quality.unrecognised_dates(read_metadata(spark, tables_dir), k=100)
 
 
@@ -307,6 +323,7 @@ GROUP BY pub_date ORDER BY frequency DESC, pub_date ASC NULLS FIRST LIMIT 100
 
 
 def encoding_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoding labels of title, author and journal for every row."""
     labelled = encoding.with_encoding(read_metadata(spark, tables_dir))
     return labelled.select("dkey", *[encoding.label_column(c) for c in ("title", "author", "journal")])
 
@@ -320,6 +337,7 @@ FROM metadata
 
 
 def encoding_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per combination of title, author and journal encodings."""
     return encoding.encoding_combinations(read_metadata(spark, tables_dir))
 
 
@@ -331,10 +349,12 @@ WHERE t IS NOT NULL AND a IS NOT NULL AND j IS NOT NULL GROUP BY t, a, j
 
 
 def encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each encoding per column, over rows where all three columns are labelled."""
     return encoding.encoding_profile(read_metadata(spark, tables_dir), complete_rows=True)
 
 
 def encoding_profile_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each encoding per column, each column over its own labelled rows."""
     return encoding.encoding_profile(read_metadata(spark, tables_dir), complete_rows=False)
 
 
@@ -361,6 +381,7 @@ FROM long WHERE encoding IS NOT NULL GROUP BY column_name, encoding
 
 
 def garbled_text_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per column whose text looks like UTF-8 misread as Latin-1."""
     return encoding.garbled_counts(read_metadata(spark, tables_dir))
 
 
@@ -396,6 +417,7 @@ def detect_legacy_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publication_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of titled observations."""
     return publications.publication_total(read_metadata(spark, tables_dir))
 
 
@@ -403,6 +425,7 @@ PUBLICATION_TOTAL_SQL = "SELECT count(title) AS publications FROM metadata"
 
 
 def publications_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publications per publication year."""
     return publications.publications_by_year(cleaning.clean_metadata(read_metadata(spark, tables_dir)))
 
 
@@ -410,6 +433,7 @@ PUBLICATIONS_BY_YEAR_SQL = f"SELECT {YEAR} AS year, count(title) AS publications
 
 
 def publications_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publications per journal as stored."""
     return publications.publications_by_journal(read_metadata(spark, tables_dir))
 
 
@@ -417,6 +441,7 @@ PUBLICATIONS_BY_JOURNAL_SQL = "SELECT journal, count(title) AS publications FROM
 
 
 def publications_by_journal_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publications per journal and publication year."""
     return publications.publications_by_journal_year(cleaning.clean_metadata(read_metadata(spark, tables_dir)))
 
 
@@ -426,6 +451,7 @@ PUBLICATIONS_BY_JOURNAL_YEAR_SQL = (
 
 
 def top_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten years with the most publications."""
     return publications.top_years(cleaning.clean_metadata(read_metadata(spark, tables_dir)), k=10)
 
 
@@ -436,6 +462,7 @@ GROUP BY 1 ORDER BY publications DESC, year ASC LIMIT 10
 
 
 def top_journals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 largest journals, ranked as the original ranks them."""
     return publications.top_journals(read_metadata(spark, tables_dir), k=25)
 
 
@@ -446,6 +473,7 @@ GROUP BY journal ORDER BY publications DESC, journal ASC NULLS LAST LIMIT 25
 
 
 def top_journal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly publications of the 25 largest journals."""
     return publications.top_journal_history(read_metadata(spark, tables_dir), k=25)
 
 
@@ -458,6 +486,7 @@ GROUP BY journal, {YEAR}
 
 
 def most_authored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 recent observations with the most listed authors."""
     return publications.most_authored(recent_view(spark, tables_dir), k=100)
 
 
@@ -470,6 +499,7 @@ FROM r ORDER BY author_count DESC, dkey ASC NULLS FIRST, title ASC NULLS FIRST,
 
 
 def author_journal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent rows per author piece and journal, placeholders and missing journals dropped."""
     return publications.author_journal_counts(recent_view(spark, tables_dir))
 
 
@@ -488,6 +518,7 @@ GROUP BY author, journal
 
 
 def doi_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the three DOI columns agree, as stored and once normalised."""
     return quality.doi_agreement(read_metadata(spark, tables_dir))
 
 
@@ -510,6 +541,7 @@ FROM metadata"""
 
 
 def journal_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journal spellings that differ only by case or blanks, with their publications."""
     return publications.journal_case_variants(read_metadata(spark, tables_dir))
 
 
