@@ -88,10 +88,6 @@ def is_garbled(col: str | Column) -> Column:
     return candidate & F.coalesce(F.is_valid_utf8(reencoded), F.lit(False))
 
 
-def contains_any(col: Column, names: Column) -> Column:
-    """True when the value contains one of the strings in the array column ``names``."""
-    return F.exists(names, lambda n: col.contains(n))
-
 
 def _regex_literal(text: str) -> str:
     special = set(r".^$*+?()[]{}|\\")

@@ -21,18 +21,6 @@ def to_long(df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str
     return df.unpivot(list(ids), list(values), name, value)
 
 
-def transpose_measures(df: DataFrame, measures: dict[str, str], name: str = "column_name", value: str = "value") -> DataFrame:
-    """Turn a one-row frame of measures into one row per measure.
-
-    ``measures`` maps the output label to the column holding it, so labels may be the
-    original column names even where the measure columns carry prefixes.
-    """
-    return df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(label).alias(name), F.col(c).alias(value)) for label, c in measures.items()])
-        ).alias("m")
-    ).select("m.*")
-
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
     """Any ``n`` rows of a table, or the first ``n`` in ``order_by`` order.
