@@ -13,15 +13,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarframe.operators.cleaning import clean_metadata, recent_metadata, with_lowercase
 from scholarframe.plans.dump_jobs import CONVERT_ROWS_PER_FILE
 from scholarframe.schemas import KEYWORDS_SCHEMA, METADATA_SCHEMA
 from scholarframe.sources.dumps import (
+    FIELD_COUNT,
+    INVALID_UTF8,
+    classify_lines,
     dump_data_lines,
-    rejects_from_lines,
+    field_by_name,
+    files_without_blocks,
+    reject_reason,
     require_columns,
-    text_rows,
+    with_fields,
 )
 from scholarframe.sources.tables import load_typed, materialize, write_keyed
 
@@ -45,21 +51,28 @@ def _table(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
+def _staging(out: str, name: str) -> str:
+    # Underscore folders are skipped by Spark's readers when the build folder is listed.
+    return f"{out.rstrip('/')}/_staging/{name}"
+
+
 def build_metadata(spark: SparkSession, dumps: Sequence[str] | str, out: str, as_of: dt.date | str) -> MetadataBuild:
     """Load metadata dump slices into ``metadata`` and derive ``meta_clean_all`` and
     ``metadata_recent`` (with lower-case columns, partitioned by year) under ``out``.
 
-    ``metadata`` is laid out by ``dkey`` (range-partitioned and sorted) so lookups by key read
-    few files. Derived tables are computed from the stored table, not from the dumps again.
+    The dump text is read twice: once for the split summaries and once to parse and classify
+    every data line, which is stored as Parquet staging. The typed table, its key layout and
+    the rejects all read that staging, not the text. ``metadata`` is laid out by ``dkey``
+    (range-partitioned and sorted) so lookups by key read few files; the derived tables are
+    computed from the stored table.
     """
     lines, blocks = dump_data_lines(spark, dumps)
     require_columns(blocks, METADATA_SCHEMA)
-    rows = text_rows(lines, METADATA_SCHEMA)
-    typed, _ = load_typed(rows.select(*METADATA_SCHEMA.fieldNames(), "file_name", "line_no"), METADATA_SCHEMA)
+    staged = materialize(classify_lines(lines, METADATA_SCHEMA), _staging(out, "metadata_lines"))
+    typed = staged.where(F.col("reason").isNull()).select(*METADATA_SCHEMA.fieldNames())
     metadata = write_keyed(typed, _table(out, "metadata"), "dkey")
-    rejects = materialize(
-        rejects_from_lines(spark, dumps, lines, blocks, METADATA_SCHEMA), _table(out, "metadata_rejects")
-    )
+    line_rejects = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    rejects = materialize(line_rejects.unionByName(files_without_blocks(spark, dumps, blocks)), _table(out, "metadata_rejects"))
     clean = materialize(clean_metadata(metadata), _table(out, "meta_clean_all"))
     recent = with_lowercase(recent_metadata(metadata, as_of))
     stored_recent = materialize(recent, _table(out, "metadata_recent"), partition_by=["year"]).select(*recent.columns)
@@ -71,15 +84,26 @@ def build_keywords(
 ) -> KeywordBuild:
     """Convert keyword dump slices to text Parquet parts, then load them typed as ``keywords``.
 
-    The parts are gzip-compressed and hold at most ``rows_per_file`` rows each. The typed load
-    picks fields by name and casts them; the score keeps its fraction at 18 places.
+    The dump text is read twice (split summaries, then one parsing pass whose result is
+    staged as Parquet with each line's reject reason). The parts are written from the
+    staging: every well-formed line as text, gzip-compressed, at most ``rows_per_file`` rows
+    each. The typed load picks fields by name and casts them; the score keeps its fraction
+    at 18 places. Rejects come from the staging too.
     """
     lines, blocks = dump_data_lines(spark, dumps)
     require_columns(blocks, KEYWORDS_SCHEMA)
-    rows = text_rows(lines, KEYWORDS_SCHEMA).select("file_name", "line_no", *KEYWORDS_SCHEMA.fieldNames())
+    parsed = with_fields(lines)
+    text = [field_by_name(F.col("fields"), F.col("columns"), name).alias(name) for name in KEYWORDS_SCHEMA.fieldNames()]
+    staged = materialize(
+        parsed.select("file_name", "line_no", reject_reason(parsed, KEYWORDS_SCHEMA).alias("reason"), *text),
+        _staging(out, "keyword_lines"),
+    )
+    well_formed = ~F.coalesce(F.col("reason").isin(INVALID_UTF8, FIELD_COUNT), F.lit(False))
     parts_path = _table(out, "keyword_parts")
     (
-        rows.write.mode("overwrite")
+        staged.where(well_formed)
+        .select("file_name", "line_no", *KEYWORDS_SCHEMA.fieldNames())
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .option("compression", "gzip")
         .parquet(parts_path)
@@ -87,8 +111,6 @@ def build_keywords(
     parts = spark.read.parquet(parts_path)
     typed, _ = load_typed(parts, KEYWORDS_SCHEMA)
     keywords = materialize(typed, _table(out, "keywords"))
-    rejects = materialize(
-        rejects_from_lines(spark, dumps, lines, blocks, KEYWORDS_SCHEMA), _table(out, "keyword_rejects")
-    )
+    line_rejects = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    rejects = materialize(line_rejects.unionByName(files_without_blocks(spark, dumps, blocks)), _table(out, "keyword_rejects"))
     return KeywordBuild(keywords, parts, rejects)
-
