@@ -168,3 +168,21 @@ def journal_case_variants(meta: DataFrame) -> DataFrame:
     spelled = counts.withColumn("normalised", norm)
     spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised"))
     return spelled.withColumn("__n", spellings).where(F.col("__n") > 1).select("normalised", "journal", "publications")
+
+
+def author_name_variants(meta: DataFrame, col: str = "author") -> DataFrame:
+    """Raw author pieces that become the same name once blanks are trimmed and runs of blanks
+    collapsed, with the rows of each spelling.
+
+    Pieces are counted first; grouping by the normalised name then runs on distinct pieces.
+    Candidates for merging author spellings before counting per author.
+    """
+    from pyspark.sql import Window
+
+    pieces = meta.select(F.explode(split_authors(col)).alias("author")).groupBy("author").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    normalised = F.regexp_replace(F.trim(F.col("author")), " +", " ")
+    named = pieces.withColumn("normalised", normalised).where(F.col("normalised") != "")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised"))
+    return named.withColumn("__n", spellings).where(F.col("__n") > 1).select("normalised", "author", "rows")

@@ -296,3 +296,59 @@ def doi_agreement(meta: DataFrame, pairs: Sequence[tuple[str, str]] = (("doc_doi
     return one.select(rows).select(
         "p.*", pct(F.col("p.equal_normalised"), F.col("p.rows_with_both")).alias("pct_equal_normalised")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# ISBN shapes
+
+# ISBN shapes, tested in this order on the stored value (NULL and sentinels are missing).
+ISBN_SHAPES = [
+    ("isbn13", r"^[0-9]{13}\z"),
+    ("isbn13_hyphenated", r"^[0-9]+(-[0-9]+)+\z"),
+    ("isbn10", r"^[0-9]{9}[0-9X]\z"),
+    ("isbn10_hyphenated", r"^[0-9]+(-[0-9]+)*-[0-9X]\z"),
+]
+
+
+def isbn_shape(col: str = "isbn") -> Column:
+    """Shape of an ISBN value: missing, a 13- or 10-digit form (plain or hyphenated), or other.
+
+    Hyphenated forms must hold 13 (or 10) characters once the hyphens are removed.
+    """
+    c = F.col(col)
+    digits = F.regexp_replace(c, "-", "")
+    chain = F.when(c.isNull() | c.isin(*SENTINELS), F.lit("missing"))
+    for label, pattern in ISBN_SHAPES:
+        size = 13 if label.startswith("isbn13") else 10
+        chain = chain.when(c.rlike(pattern) & (F.length(digits) == size), F.lit(label))
+    return chain.otherwise(F.lit("other"))
+
+
+def isbn_check_digit_ok(col: str = "isbn") -> Column:
+    """Whether the check digit of a 13- or 10-character ISBN (hyphens removed) is right.
+
+    ISBN-13: digits weighted 1, 3, 1, ... sum to a multiple of 10. ISBN-10: digits weighted
+    10 down to 1 (a final X counts 10) sum to a multiple of 11. NULL for other shapes.
+    """
+    shape = isbn_shape(col)
+    digit = f"substring(regexp_replace(`{col}`, '-', ''), i + 1, 1)"
+    thirteen = F.expr(
+        f"aggregate(sequence(0, 12), 0, (acc, i) -> acc + cast({digit} as int) * (CASE WHEN i % 2 = 0 THEN 1 ELSE 3 END)) % 10 = 0"
+    )
+    ten = F.expr(
+        f"aggregate(sequence(0, 9), 0, (acc, i) -> acc + (10 - i) * "
+        f"(CASE WHEN {digit} = 'X' THEN 10 ELSE cast({digit} as int) END)) % 11 = 0"
+    )
+    return F.when(shape.startswith("isbn13"), thirteen).when(shape.startswith("isbn10"), ten)
+
+
+def isbn_shape_audit(meta: DataFrame, col: str = "isbn") -> DataFrame:
+    """Rows per ISBN shape, and how many of them carry a valid check digit (NULL where the
+    shape has none). One aggregate over the table, grouped by the shape label."""
+    labelled = meta.select(F.col(col).alias("isbn_value")).select(
+        isbn_shape("isbn_value").alias("shape"), isbn_check_digit_ok("isbn_value").alias("__ok")
+    )
+    return labelled.groupBy("shape").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(F.count("__ok") > 0, F.count_if(F.col("__ok"))).alias("valid_check_digit"),
+    )

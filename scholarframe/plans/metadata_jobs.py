@@ -551,3 +551,45 @@ n AS (SELECT lower(trim(journal)) AS normalised, journal, publications,
              count(*) OVER (PARTITION BY lower(trim(journal))) AS spellings FROM c)
 SELECT normalised, journal, publications FROM n WHERE spellings > 1
 """
+
+
+def isbn_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per ISBN shape and how many of them carry a valid check digit."""
+    return quality.isbn_shape_audit(read_metadata(spark, tables_dir))
+
+
+_DIGITS = "replace(isbn, '-', '')"
+_ISBN_SHAPE_SQL = f"""(CASE WHEN isbn IS NULL OR isbn IN ('N/A', '', 'blank', '-1') THEN 'missing'
+  WHEN regexp_matches(isbn, '^[0-9]{{13}}$') AND length({_DIGITS}) = 13 THEN 'isbn13'
+  WHEN regexp_matches(isbn, '^[0-9]+(-[0-9]+)+$') AND length({_DIGITS}) = 13 THEN 'isbn13_hyphenated'
+  WHEN regexp_matches(isbn, '^[0-9]{{9}}[0-9X]$') AND length({_DIGITS}) = 10 THEN 'isbn10'
+  WHEN regexp_matches(isbn, '^[0-9]+(-[0-9]+)*-[0-9X]$') AND length({_DIGITS}) = 10 THEN 'isbn10_hyphenated'
+  ELSE 'other' END)"""
+_ISBN13_OK = (
+    f"list_sum(list_transform(range(13), lambda i: CAST(substr({_DIGITS}, i + 1, 1) AS INTEGER)"
+    " * CASE WHEN i % 2 = 0 THEN 1 ELSE 3 END)) % 10 = 0"
+)
+_ISBN10_OK = (
+    f"list_sum(list_transform(range(10), lambda i: (10 - i) * CASE WHEN substr({_DIGITS}, i + 1, 1) = 'X' THEN 10"
+    f" ELSE CAST(substr({_DIGITS}, i + 1, 1) AS INTEGER) END)) % 11 = 0"
+)
+
+ISBN_SHAPE_AUDIT_SQL = f"""
+WITH l AS (SELECT {_ISBN_SHAPE_SQL} AS shape, isbn FROM metadata),
+c AS (SELECT shape, CASE WHEN shape LIKE 'isbn13%' THEN {_ISBN13_OK} WHEN shape LIKE 'isbn10%' THEN {_ISBN10_OK} END AS ok FROM l)
+SELECT shape, count(*) AS rows, CASE WHEN count(ok) > 0 THEN count(*) FILTER (WHERE ok) END AS valid_check_digit
+FROM c GROUP BY shape
+"""
+
+
+def author_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author pieces that differ only by surrounding or repeated blanks, with their rows."""
+    return publications.author_name_variants(read_metadata(spark, tables_dir))
+
+
+AUTHOR_NAME_VARIANTS_SQL = """
+WITH p AS (SELECT author, count(*) AS rows FROM (SELECT unnest(string_split(author, ';')) AS author FROM metadata) GROUP BY author),
+n AS (SELECT regexp_replace(trim(author), ' +', ' ', 'g') AS normalised, author, rows FROM p),
+k AS (SELECT *, count(*) OVER (PARTITION BY normalised) AS spellings FROM n WHERE normalised <> '')
+SELECT normalised, author, rows FROM k WHERE spellings > 1
+"""

@@ -144,3 +144,24 @@ def test_selected_and_canonical_authors(spark):
     assert selected == {"Ann Lee": 1, " Bo Kim": 1, "Ann Leeds": 1, "Bo Kim": 1}
     canonical = dict(publications.canonical_author_counts(meta, names).collect())
     assert canonical == {"Ann Lee": 2, "Bo Kim": 2}
+
+
+def test_isbn_shapes_and_check_digits(spark):
+    # Textbook check-digit examples and deliberately broken variants of them.
+    values = ["978-0-306-40615-7", "9780306406157", "9780306406158", "0-306-40615-2", "030640615X", "", None, "12-34", "blank"]
+    meta = metadata_rows(spark, [{"isbn": v} for v in values])
+    got = {(r["shape"], r["rows"], r["valid_check_digit"]) for r in quality.isbn_shape_audit(meta).collect()}
+    assert got == {
+        ("isbn13_hyphenated", 1, 1),
+        ("isbn13", 2, 1),
+        ("isbn10_hyphenated", 1, 1),
+        ("isbn10", 1, 0),
+        ("missing", 3, None),
+        ("other", 1, None),
+    }
+
+
+def test_author_name_variants(spark):
+    meta = metadata_rows(spark, [{"author": "Ann  Lee; Ann Lee"}, {"author": " Ann Lee"}, {"author": "Bo Kim"}, {"author": None}])
+    got = {(r["normalised"], r["author"], r["rows"]) for r in publications.author_name_variants(meta).collect()}
+    assert got == {("Ann Lee", "Ann  Lee", 1), ("Ann Lee", " Ann Lee", 2)}
