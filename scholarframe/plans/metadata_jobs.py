@@ -8,6 +8,8 @@ DuckDB SQL over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from scholarframe.schemas import METADATA_COLUMNS, METADATA_DUPLICATE_KEYS
 from scholarframe.session import fresh_path
 from scholarframe.sources.tables import materialize, read_metadata, read_table, write_keyed, lookup
 
+log = logging.getLogger(__name__)
+
 # The recent table is built as of this date unless a job is given another one.
 AS_OF = "2021-12-31"
 
@@ -280,8 +284,20 @@ FROM metadata
 
 
 def date_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw date that gives no year, with its titled rows (see also ``date_validity``)."""
-    return quality.invalid_date_values(read_metadata(spark, tables_dir))
+    """Every raw date that gives no year, with its titled rows.
+
+    The counts of rows with and without a year (one small aggregate) are reported in the
+    log as the audit starts; ``date_validity`` returns them as a table.
+    """
+    meta = read_metadata(spark, tables_dir)
+    counts = quality.date_validity(meta).first()
+    log.info(
+        "publication dates: %s rows with a year, %s without (share without %s)",
+        counts["valid_dates"],
+        counts["invalid_dates"],
+        counts["invalid_share"],
+    )
+    return quality.invalid_date_values(meta)
 
 
 DATE_QUALITY_AUDIT_SQL = f"""

@@ -54,10 +54,13 @@ def test_accepted_plus_rejected_is_every_data_line_and_reruns_agree(spark):
 def test_converted_parts_are_gzip_and_bounded(spark):
     dumps = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     made_up_keywords(dumps)
-    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "parts")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "converted")
     converted = convert_keyword_dump(spark, dumps, out, rows_per_file=5)
     assert converted.count() == 42
-    parts = glob.glob(os.path.join(out, "*.parquet"))
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert [r["reason"] for r in rejects] == ["field_count"]
+    assert converted.count() + len(rejects) == 43
+    parts = glob.glob(os.path.join(out, "parts", "*.parquet"))
     assert len(parts) >= 9
     for part in parts:
         meta = pq.ParquetFile(part).metadata
