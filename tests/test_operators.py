@@ -165,3 +165,15 @@ def test_author_name_variants(spark):
     meta = metadata_rows(spark, [{"author": "Ann  Lee; Ann Lee"}, {"author": " Ann Lee"}, {"author": "Bo Kim"}, {"author": None}])
     got = {(r["normalised"], r["author"], r["rows"]) for r in publications.author_name_variants(meta).collect()}
     assert got == {("Ann Lee", "Ann  Lee", 1), ("Ann Lee", " Ann Lee", 2)}
+
+
+def test_gram_containment_with_long_and_repeated_names(spark):
+    rnd = random.Random(11)
+    alphabet = "aab é;"
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(400)]
+    names = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 9))) for _ in range(120)})
+    v = spark.createDataFrame([(x,) for x in values], "value string").distinct()
+    n = spark.createDataFrame([(x,) for x in names], "name string")
+    expected = {(x, m) for x in set(values) for m in names if m in x}
+    got = {tuple(r) for r in gram_containment_pairs(v, n).collect()}
+    assert got == expected
