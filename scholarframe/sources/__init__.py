@@ -1,0 +1,2 @@
+"""Readers and writers: plain-text dump files, archived dumps, typed Parquet tables and the
+key-ordered layout for lookups."""
