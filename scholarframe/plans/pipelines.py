@@ -23,7 +23,7 @@ from scholarframe.sources.dumps import (
     INVALID_UTF8,
     classify_lines,
     dump_data_lines,
-    field_by_name,
+    decoded_field,
     files_without_blocks,
     reject_reason,
     require_columns,
@@ -93,7 +93,7 @@ def build_keywords(
     lines, blocks = dump_data_lines(spark, dumps)
     require_columns(blocks, KEYWORDS_SCHEMA)
     parsed = with_fields(lines)
-    text = [field_by_name(F.col("fields"), F.col("columns"), name).alias(name) for name in KEYWORDS_SCHEMA.fieldNames()]
+    text = [decoded_field(F.col("line"), F.col("columns"), name).alias(name) for name in KEYWORDS_SCHEMA.fieldNames()]
     staged = materialize(
         parsed.select("file_name", "line_no", reject_reason(parsed, KEYWORDS_SCHEMA).alias("reason"), *text),
         _staging(out, "keyword_lines"),
