@@ -21,6 +21,7 @@ from scholarframe.functions.dates import date_format, year_of
 from scholarframe.functions.text import encoding_label, is_garbled
 from scholarframe.operators import cleaning, coverage, encoding, keywords, publications, quality
 from scholarframe.schemas import ENCODING_COLUMNS
+from scholarframe.session import stage
 from scholarframe.sources.tables import read_keywords, read_metadata, read_table
 
 REPORT_COLUMNS = ["section", "item", "measure", "value"]
@@ -92,18 +93,19 @@ def metadata_grouped_sections(meta: DataFrame, k: int = 100) -> DataFrame:
 
     One scan feeds four narrow grouping sets (flag; raw date; key; the three encoding
     labels), each combined map-side before a single shuffle. The grouped rows are written
-    once as a checkpoint in the shared folder, and every section is a small step over it;
+    once as a small table in the shared folder, and every section is a small step over it;
     date shapes are labelled per distinct raw date. Duplicates group on thirteen columns,
-    about one group per row, so they keep their own pass rather than being checkpointed.
+    about one group per row, so they keep their own pass rather than being staged.
     """
     labels = {f"__enc_{c}": encoding_label(c) for c in ENCODING_COLUMNS}
     sets = [["multi_row_flag"], ["pub_date"], ["dkey"], list(labels)]
     all_cols = list(dict.fromkeys(c for group in sets for c in group))
     base = meta.select("multi_row_flag", "pub_date", "dkey", *[expr.alias(name) for name, expr in labels.items()])
-    grouped = (
-        base.groupingSets(sets, *all_cols)
-        .agg(F.count(F.lit(1)).alias("__n"), F.count("dkey").alias("__keyed"), F.grouping_id().alias("__gid"))
-        .checkpoint()
+    grouped = stage(
+        base.groupingSets(sets, *all_cols).agg(
+            F.count(F.lit(1)).alias("__n"), F.count("dkey").alias("__keyed"), F.grouping_id().alias("__gid")
+        ),
+        "report-metadata-groups",
     )
 
     def groups(of: list[str]) -> DataFrame:
@@ -213,21 +215,20 @@ def keyword_descriptive_report(spark: SparkSession, tables_dir: str, k_documents
 
     One grouped pass per document gives both mean scores, the distinct keyword count and the
     score range; one grouping-sets pass counts rows per score, per token count and per
-    keyword. Both results are checkpointed in the shared folder and the sections are small
+    keyword. Both results are written once to the shared folder and the sections are small
     steps over them.
     """
     kw = read_keywords(spark, tables_dir)
     score = F.col("keyword_score")
-    per_doc = (
-        kw.groupBy("dkey")
-        .agg(
+    per_doc = stage(
+        kw.groupBy("dkey").agg(
             F.avg(score).alias("__all"),
             F.avg(F.when(score >= 0, score)).alias("__present"),
             F.count_distinct("keywords").alias("__distinct"),
             F.min(score).alias("__min"),
             F.max(score).alias("__max"),
-        )
-        .checkpoint()
+        ),
+        "report-documents",
     )
     top = per_doc.orderBy(F.desc_nulls_first("__all"), F.asc_nulls_first("dkey")).limit(k_documents)
     relevant = per_doc.where(F.col("__present").isNotNull()).orderBy(F.asc("__present"), F.asc_nulls_first("dkey")).limit(k_documents)
@@ -237,7 +238,7 @@ def keyword_descriptive_report(spark: SparkSession, tables_dir: str, k_documents
 
     value_sets = [["keyword_score"], ["keyword_tokens"], ["keywords"]]
     value_cols = ["keyword_score", "keyword_tokens", "keywords"]
-    counted = (
+    counted = stage(
         kw.select(*value_cols)
         .groupingSets(value_sets, *value_cols)
         .agg(
@@ -245,8 +246,8 @@ def keyword_descriptive_report(spark: SparkSession, tables_dir: str, k_documents
             F.count("keyword_tokens").alias("__token_rows"),
             F.count("keywords").alias("__keyword_rows"),
             F.grouping_id().alias("__gid"),
-        )
-        .checkpoint()
+        ),
+        "report-keyword-values",
     )
 
     def of(group: list[str]) -> DataFrame:
@@ -280,7 +281,7 @@ def metadata_descriptive_report(spark: SparkSession, tables_dir: str, as_of: str
     Three passes over the table: publications per (journal, year), from which every journal
     and year statistic follows; publications per raw author piece, from which every author
     statistic follows; and the recent table for the most-authored records. The two count
-    tables are checkpointed in the shared folder; they hold one row per journal and year and
+    tables are staged in the shared folder; they hold one row per journal and year and
     one per distinct author piece.
     """
     meta = read_metadata(spark, tables_dir)
@@ -288,7 +289,7 @@ def metadata_descriptive_report(spark: SparkSession, tables_dir: str, as_of: str
     authors_cat = read_table(spark, tables_dir, "catalogue_authors")
     aliases = read_table(spark, tables_dir, "journal_aliases")
 
-    per_journal_year = publications.publications_by_journal_year(meta).checkpoint()
+    per_journal_year = stage(publications.publications_by_journal_year(meta), "report-journal-years")
     pubs = F.sum("publications").cast("long").alias("publications")
     total = per_journal_year.agg(F.coalesce(pubs, F.lit(0).cast("long")).alias("publications"))
     by_year = per_journal_year.groupBy("year").agg(pubs)
@@ -305,7 +306,7 @@ def metadata_descriptive_report(spark: SparkSession, tables_dir: str, as_of: str
     selected_recent = publications.journals_matching(recent_years, journals_cat)
     merged = coverage.merge_aliases(selected, "journal", aliases)
 
-    pieces = publications.author_piece_counts(meta).checkpoint()
+    pieces = stage(publications.author_piece_counts(meta), "report-author-pieces")
     canonical = publications.credit_pieces(pieces, authors_cat)
     recent = cleaning.recent_metadata(meta, as_of)
     return _union(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings for the jobs: adaptive execution re-plans joins and partition counts from
 # run-time sizes, and skewed join partitions are split.
@@ -76,3 +76,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; give a shared folder")
     return os.path.join(root.rstrip("/"), "scholarframe", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder of the shared work area and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but computes the plan only once
+    (``checkpoint()`` runs it a second time to write its files unless it was cached first),
+    and the written table survives the loss of any executor.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
