@@ -89,7 +89,11 @@ def approx_top_keywords(kw: DataFrame, k: int = 10, max_items_tracked: int = 10_
 def approx_score_quantiles(kw: DataFrame, quantiles: Sequence[float] = SCORE_QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate score quantiles; each is a score from the column within 1/accuracy of rank."""
     qs = [float(q) for q in quantiles]
-    one = kw.agg(F.percentile_approx(F.col("keyword_score").cast("double"), qs, accuracy).alias("scores"))
+    # With no score at all the summary is NULL; each quantile is then reported as NULL.
+    no_scores = F.array_repeat(F.lit(None).cast("double"), len(qs))
+    one = kw.agg(
+        F.coalesce(F.percentile_approx(F.col("keyword_score").cast("double"), qs, accuracy), no_scores).alias("scores")
+    )
     return one.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("scores").alias("score"))).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.score").alias("score"))
