@@ -78,14 +78,30 @@ def write_keyed(df: DataFrame, path: str, key: str = "dkey", rows_per_file: int
     return df.sparkSession.read.parquet(path)
 
 
-def lookup(spark: SparkSession, path: str, keys: DataFrame | Sequence[str], key: str = "dkey") -> DataFrame:
+# Largest number of distinct keys turned into an IN filter on the Parquet scan by ``lookup``.
+MAX_IN_LIST_KEYS = 10_000
+
+
+def lookup(
+    spark: SparkSession,
+    path: str,
+    keys: DataFrame | Sequence[str],
+    key: str = "dkey",
+    max_in_list: int = MAX_IN_LIST_KEYS,
+) -> DataFrame:
     """Rows of a keyed table whose ``key`` equals one of ``keys`` exactly (NULL matches nothing).
 
-    A short list becomes an ``IN`` filter pushed into the Parquet scan; a DataFrame of keys is
-    a semi join, de-duplicated first, which adaptive execution broadcasts when it is small.
+    A list of keys, or a DataFrame holding at most ``max_in_list`` distinct keys (counted
+    first), becomes an ``IN`` filter pushed into the Parquet scan, so the min/max statistics
+    of the key-ordered layout skip the files and row groups that cannot hold a key. More keys
+    are matched by a semi join on the de-duplicated keys, which adaptive execution broadcasts
+    when they are small.
     """
     table = spark.read.parquet(path)
     if isinstance(keys, DataFrame):
         wanted = keys.select(F.col(keys.columns[0]).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-        return table.join(wanted, table[key] == wanted["__key"], "left_semi")
-    return table.where(F.col(key).isin(list(keys)))
+        few = wanted.limit(max_in_list + 1).collect()
+        if len(few) > max_in_list:
+            return table.join(wanted, table[key] == wanted["__key"], "left_semi")
+        keys = [r["__key"] for r in few]
+    return table.where(F.col(key).isin([k for k in keys if k is not None]))

@@ -39,3 +39,21 @@ def test_union_long_distinct_and_preview(spark):
     assert long == {("k", "x", 1), ("k", "y", 2), ("k", "x", 3), ("k", "y", 4)}
     assert [r["x"] for r in preview(both, 2, order_by=["x"]).collect()] == [1, 1]
     assert preview(both, 2).count() == 2
+
+
+def test_lookup_prunes_with_few_keys_and_joins_with_many(spark, scratch_dir):
+    from scholarframe.sources.tables import lookup, write_keyed
+
+    rows = [(f"k{i % 50:03d}", i) for i in range(2000)] + [(None, -1)]
+    df = spark.createDataFrame(rows, "dkey string, n int")
+    path = f"{scratch_dir}/keyed"
+    write_keyed(df.repartition(4), path, "dkey", rows_per_file=100)
+    keys = spark.createDataFrame([("k007",), ("k049",), (None,), ("absent",)], "dkey string")
+    few = lookup(spark, path, keys)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(dkey" in plan or "PushedFilters: [IsNotNull(dkey), In(dkey" in plan
+    assert sorted(r["n"] % 50 for r in few.collect()) == [7] * 40 + [49] * 40
+    many = lookup(spark, path, keys, max_in_list=2)
+    assert "LeftSemi" in many._jdf.queryExecution().executedPlan().toString()
+    assert many.count() == 80
+    assert lookup(spark, path, ["k001"]).count() == 40
