@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Quantiles reported for the score distribution.
@@ -97,3 +97,16 @@ def approx_score_quantiles(kw: DataFrame, quantiles: Sequence[float] = SCORE_QUA
     return one.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("scores").alias("score"))).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.score").alias("score"))
+
+
+def keyword_case_variants(kw: DataFrame) -> DataFrame:
+    """Keyword spellings that become the same keyword once lower-cased (full Unicode mapping),
+    trimmed and with runs of blanks collapsed, with the rows of each spelling.
+
+    Keywords are counted first; grouping by the normalised form runs on distinct keywords.
+    """
+    counts = kw.where(F.col("keywords").isNotNull()).groupBy("keywords").agg(F.count(F.lit(1)).alias("rows"))
+    normalised = F.lower(F.regexp_replace(F.trim(F.col("keywords")), " +", " "))
+    named = counts.withColumn("normalised", normalised).where(F.col("normalised") != "")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised"))
+    return named.withColumn("__n", spellings).where(F.col("__n") > 1).select("normalised", "keywords", "rows")

@@ -352,3 +352,21 @@ def isbn_shape_audit(meta: DataFrame, col: str = "isbn") -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.when(F.count("__ok") > 0, F.count_if(F.col("__ok"))).alias("valid_check_digit"),
     )
+
+
+def document_observation_counts(meta: DataFrame) -> DataFrame:
+    """Per document key with several observations: how many there are and how many distinct
+    titles, journals, authors and publication dates they carry (NULL is not a value).
+
+    Observations of one document are meant to agree on these columns; counts above 1 show
+    where they do not. Distinct counts are planned by Spark as a grouping on (key, value)
+    pairs first, so a sentinel key holding many rows is de-duplicated map-side.
+    """
+    per_doc = meta.where(F.col("dkey").isNotNull()).groupBy("dkey").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("journal").alias("journals"),
+        F.count_distinct("author").alias("authors"),
+        F.count_distinct("pub_date").alias("pub_dates"),
+    )
+    return per_doc.where(F.col("observations") > 1)

@@ -192,3 +192,16 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate keyword score quantiles."""
     return keywords.approx_score_quantiles(read_keywords(spark, tables_dir))
+
+
+def keyword_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword spellings that differ only by case or blanks, with their rows."""
+    return keywords.keyword_case_variants(read_keywords(spark, tables_dir))
+
+
+KEYWORD_CASE_VARIANTS_SQL = f"""
+WITH c AS (SELECT keywords, count(*) AS rows FROM keywords WHERE keywords IS NOT NULL GROUP BY keywords),
+n AS (SELECT {lower_full_sql("regexp_replace(trim(keywords), ' +', ' ', 'g')")} AS normalised, keywords, rows FROM c),
+k AS (SELECT *, count(*) OVER (PARTITION BY normalised) AS spellings FROM n WHERE normalised <> '')
+SELECT normalised, keywords, rows FROM k WHERE spellings > 1
+"""

@@ -609,3 +609,15 @@ n AS (SELECT regexp_replace(trim(author), ' +', ' ', 'g') AS normalised, author,
 k AS (SELECT *, count(*) OVER (PARTITION BY normalised) AS spellings FROM n WHERE normalised <> '')
 SELECT normalised, author, rows FROM k WHERE spellings > 1
 """
+
+
+def document_observation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document with several observations, the distinct titles, journals, authors and dates."""
+    return quality.document_observation_counts(read_metadata(spark, tables_dir))
+
+
+DOCUMENT_OBSERVATION_COUNTS_SQL = """
+SELECT dkey, count(*) AS observations, count(DISTINCT title) AS titles, count(DISTINCT journal) AS journals,
+       count(DISTINCT author) AS authors, count(DISTINCT pub_date) AS pub_dates
+FROM metadata WHERE dkey IS NOT NULL GROUP BY dkey HAVING count(*) > 1
+"""
