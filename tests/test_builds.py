@@ -94,3 +94,38 @@ def test_metadata_build_derives_clean_and_recent_tables(spark):
     assert sorted(r["year"] for r in recent) == [2020, 2021]
     assert all(r["journal_lwr"] == "j ö" and r["journal"] == "J Ö" and r["title_lwr"] == "title ä" for r in recent)
     assert os.path.isdir(os.path.join(out, "metadata_recent", "year=2020"))
+
+
+def copy_text(value) -> str:
+    """How a value is written in a COPY text dump: escapes for backslash, tab, newline, CR."""
+    if value is None:
+        return "\\N"
+    if isinstance(value, Decimal):
+        value = format(value, "f")
+    text = str(value) if not hasattr(value, "isoformat") else value.isoformat()
+    return text.replace("\\", "\\\\").replace("\t", "\\t").replace("\n", "\\n").replace("\r", "\\r")
+
+
+def test_keywords_round_trip_through_a_dump(spark, odd):
+    table = pq.read_table(os.path.join(odd, "keywords.parquet")).to_pylist()
+    dumps = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ["\t".join(copy_text(row[c]) for c in KEYWORDS_SCHEMA.fieldNames()) for row in table]
+    write(dumps, "doc_keywords_0.sql", keyword_dump(lines))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    built = build_keywords(spark, dumps, out, rows_per_file=5000)
+    assert built.rejects.count() == 0
+    expected = Counter(tuple(row[c] for c in KEYWORDS_SCHEMA.fieldNames()) for row in table)
+    assert Counter(map(tuple, built.keywords.collect())) == expected
+
+
+def test_metadata_round_trip_through_a_dump(spark, odd):
+    table = pq.read_table(os.path.join(odd, "metadata.parquet")).to_pylist()
+    dumps = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ["\t".join(copy_text(row[c]) for c in METADATA_COLUMNS) for row in table]
+    text = "\n".join([f"COPY docs.doc_meta_0 ({', '.join(METADATA_COLUMNS)}) FROM stdin;", *lines, "\\.", ""])
+    write(dumps, "doc_meta_0.sql", text)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    built = build_metadata(spark, dumps, out, "2021-12-31")
+    assert built.rejects.count() == 0
+    expected = Counter(tuple(row[c] for c in METADATA_COLUMNS) for row in table)
+    assert Counter(map(tuple, built.metadata.collect())) == expected
