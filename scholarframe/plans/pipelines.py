@@ -23,11 +23,11 @@ from scholarframe.sources.dumps import (
     INVALID_UTF8,
     classify_lines,
     dump_data_lines,
-    decoded_field,
     files_without_blocks,
     reject_reason,
     require_columns,
-    with_fields,
+    value_column,
+    with_values,
 )
 from scholarframe.sources.tables import load_typed, materialize, write_keyed
 
@@ -92,8 +92,8 @@ def build_keywords(
     """
     lines, blocks = dump_data_lines(spark, dumps)
     require_columns(blocks, KEYWORDS_SCHEMA)
-    parsed = with_fields(lines)
-    text = [decoded_field(F.col("line"), F.col("columns"), name).alias(name) for name in KEYWORDS_SCHEMA.fieldNames()]
+    parsed = with_values(lines, KEYWORDS_SCHEMA.fieldNames())
+    text = [F.col(value_column(name)).alias(name) for name in KEYWORDS_SCHEMA.fieldNames()]
     staged = materialize(
         parsed.select("file_name", "line_no", reject_reason(parsed, KEYWORDS_SCHEMA).alias("reason"), *text),
         _staging(out, "keyword_lines"),
