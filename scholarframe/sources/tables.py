@@ -55,7 +55,14 @@ def load_typed(text_rows: DataFrame, schema: StructType) -> tuple[DataFrame, Dat
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with the result of ``df`` and return the stored table."""
+    """Replace the table at ``path`` with the result of ``df`` and return the stored table.
+
+    With ``partition_by``, rows are first rebalanced on the partition columns: adaptive
+    execution clusters each partition value into few tasks (so each folder gets few files)
+    and splits a value that is too large over several, so a big year never lands in one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
