@@ -7,9 +7,11 @@ valid UTF-8 go to Python, to guess which legacy character set they were written
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,6 +20,10 @@ from scholarframe.functions.columns import pct, share
 from scholarframe.functions.text import encoding_label, is_garbled
 from scholarframe.schemas import ENCODING_COLUMNS
 
+# The task functions below run in Python workers; ship them by value so workers need only
+# the third-party packages, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def label_column(col: str) -> str:
     return f"predicted_encoding_{col}"
