@@ -23,6 +23,7 @@ from scholarframe.plans.sql import (
     date_format_sql,
     encoding_label_sql,
     lower_full_sql,
+    upper_full_sql,
     pct_half_up_sql,
     pct_sql,
     year_sql,
@@ -134,7 +135,8 @@ def match_journal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MATCH_JOURNAL_PATTERNS_SQL = f"""
 SELECT {META_COLS} FROM metadata m
-WHERE EXISTS (SELECT 1 FROM catalogue_journals c WHERE contains(upper(m.journal), upper(c.journal)))
+WHERE EXISTS (SELECT 1 FROM catalogue_journals c
+              WHERE contains({upper_full_sql("m.journal")}, {upper_full_sql("c.journal")}))
 """
 
 

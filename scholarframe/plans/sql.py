@@ -57,6 +57,29 @@ def lower_full_sql(col: str) -> str:
     return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
 
 
+# Characters whose full upper-case mapping is several characters (Latin letters and
+# ligatures of the Unicode special-casing data), which DuckDB's ``upper`` maps to one.
+UPPER_EXPANSIONS = [
+    ("ß", "SS"),
+    ("ﬀ", "FF"),
+    ("ﬁ", "FI"),
+    ("ﬂ", "FL"),
+    ("ﬃ", "FFI"),
+    ("ﬄ", "FFL"),
+    ("ﬅ", "ST"),
+    ("ﬆ", "ST"),
+    ("ŉ", "ʼN"),
+]
+
+
+def upper_full_sql(col: str) -> str:
+    """Upper-casing in DuckDB with the multi-character mappings of the Latin letters above."""
+    out = col
+    for source, target in UPPER_EXPANSIONS:
+        out = f"replace({out}, '{source}', '{target}')"
+    return f"upper({out})"
+
+
 def pct_sql(part: str, whole: str) -> str:
     return f"(CASE WHEN ({whole}) > 0 THEN CAST(100 * ({part}) AS DOUBLE) / ({whole}) END)"
 

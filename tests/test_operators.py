@@ -177,3 +177,11 @@ def test_gram_containment_with_long_and_repeated_names(spark):
     expected = {(x, m) for x in set(values) for m in names if m in x}
     got = {tuple(r) for r in gram_containment_pairs(v, n).collect()}
     assert got == expected
+
+
+def test_journal_selection_uses_full_upper_case_mapping(spark):
+    # Made-up journal names: the sharp s upper-cases to two letters.
+    meta = metadata_rows(spark, [{"journal": "Straße Review", "title": "t"}, {"journal": "Strase Review", "title": "t"}])
+    names = spark.createDataFrame([("STRASSE",)], "journal string")
+    got = {r["journal"] for r in publications.selected_journal_counts(meta, names).collect()}
+    assert got == {"Straße Review"}
