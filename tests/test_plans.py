@@ -70,3 +70,23 @@ def test_year_partitions_are_pruned(spark, sf001, scratch_dir):
     stored = materialize(clean_metadata(read_metadata(spark, sf001)), path, partition_by=["year"])
     plan = physical_plan(stored.where("year = 2015"))
     assert re.search(r"PartitionFilters: \[[^\]]*year", plan)
+
+
+def test_dump_lines_are_numbered_through_a_broadcast(spark, scratch_dir):
+    import os
+
+    from scholarframe.sources.dumps import dump_data_lines
+
+    folder = f"{scratch_dir}/plan_dump"
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "d.sql"), "w") as f:
+        f.write("COPY docs.t (a, b) FROM stdin;\n1\t2\n\\.\n")
+    lines, _ = dump_data_lines(spark, folder)
+    plan = physical_plan(lines)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_copy_numbers_need_no_window(spark, sf001):
+    plan = physical_plan(kj.keyword_copy_numbers(spark, sf001))
+    assert "Window" not in plan
+    assert "Generate" in plan
