@@ -1,0 +1,36 @@
+"""Distributed union-find: connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scholarframe.session import stage
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable, for every node with an edge.
+
+    ``edges`` has two columns of comparable ids. Every round links neighbours to the smallest
+    node around them, first the larger neighbours, then the smaller ones, so the graph shrinks
+    to stars in few rounds, whatever the length of its chains. Each round is written to the
+    shared folder, so a lost executor repeats at most one. Loops and missing ids are ignored.
+    """
+    a, b = edges.columns
+    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
+    state = None
+    while True:
+        pairs = stage(pairs, "links")
+        seen = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if seen == state:
+            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                pairs.select("v", "v").distinct()
+            )
+        state = seen
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u > v").distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
+        pairs = small.where("u > v").distinct()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarframe.llm import decontamination, license_scan, quality_rules, source_mix, token_counts, token_files
+from scholarframe.llm import decontamination, license_scan, near_dedup, quality_rules, source_mix, token_counts, token_files
 from scholarframe.session import fresh_path, stage
 from scholarframe.sources.tables import read_table
 
@@ -104,3 +104,14 @@ def quality_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling weights from the labels: good documents are drawn before bad ones."""
     labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.avg("quality").alias("q"))
     return labels.select("doc_id", (F.coalesce("q", F.lit(0.5)) + 0.5).alias("weight"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs; the first of each is kept."""
+    found = near_dedup.similar_documents(read_table(spark, tables_dir, "documents"), words=2)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )

@@ -59,9 +59,10 @@ def with_text_facts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     covered = F.flatten(F.transform(again, lambda x: F.array(x["n"], x["n"] + 1, x["n"] + 2)))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
-    return split.withColumn(
-        "facts",
-        F.struct(
+    # As a generated column the facts are computed once for each row, however often they are used.
+    return split.select(
+        *docs.columns,
+        F.explode(F.array(F.struct(
             n_words.cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             count(SYMBOLS).alias("n_symbols"),
@@ -70,8 +71,8 @@ def with_text_facts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"),
             count(r"\p{Lu}").alias("n_capitals"),
             count("!").alias("n_exclamations"),
-        ),
-    ).drop("__words", "__lines", "__windows")
+        ))).alias("facts"),
+    )
 
 
 def rule_values(facts: Column) -> dict[str, Column]:
