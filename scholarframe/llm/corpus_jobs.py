@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarframe.llm import decontamination, license_scan, near_dedup, quality_rules, source_mix, token_counts, token_files
+from scholarframe.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    passage_dedup,
+    quality_rules,
+    source_mix,
+    suffix_dedup,
+    token_counts,
+    token_files,
+)
 from scholarframe.session import fresh_path, stage
 from scholarframe.sources.tables import read_table
 
@@ -115,3 +126,32 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the numbers of its lines that are near copies of an earlier line."""
+    docs = read_table(spark, tables_dir, "documents")
+    copies = line_dedup.similar_lines(docs).groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("dropped_lines"))
+    joined = docs.select("doc_id").join(copies, F.col("doc_id") == F.col("doc"), "left")
+    dropped = F.coalesce("dropped_lines", F.array().cast("array<long>"))
+    return joined.select("doc_id", F.size(dropped).cast("long").alias("n_dropped"), dropped.alias("dropped_lines"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur again."""
+    left = suffix_dedup.without_repeats(read_table(spark, tables_dir, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "removed",
+    )
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share, exactly or nearly, each with an earlier document that holds it."""
+    found = passage_dedup.shared_passages(read_table(spark, tables_dir, "documents"))
+    return found.withColumnsRenamed({"doc": "doc_id", "other": "other_id"})

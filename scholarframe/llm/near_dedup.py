@@ -25,13 +25,20 @@ HALF_ROWS = 3
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """The sorted distinct hashes of all runs of ``words`` words; fewer words are one shingle."""
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word of a text; words are parted by ASCII white space, A-Z lower-cased."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(LOWER), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate(([False], raw != 32, [False])).view(np.int8)))
     if not len(edges):
         return np.empty(0, U64)
-    tokens = range_hashes(prefix_hashes(raw), edges[::2], edges[1::2])
+    return range_hashes(prefix_hashes(raw), edges[::2], edges[1::2])
+
+
+def shingles(text: str | None, words: int) -> np.ndarray:
+    """The sorted distinct hashes of all runs of ``words`` words; fewer words are one shingle."""
+    tokens = word_hashes(text)
+    if not len(tokens):
+        return tokens
     size = min(words, len(tokens))
     starts = np.arange(len(tokens) - size + 1)
     return np.unique(range_hashes(prefix_hashes(tokens), starts, starts + size) + U64(size))
