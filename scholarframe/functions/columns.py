@@ -17,10 +17,10 @@ def pct_half_up(part: Column, whole: Column, decimals: int = 2) -> Column:
     0.125 into 0.12 or 0.13 depending on its binary form. NULL when ``whole`` is 0.
     """
     scale = 10**decimals
-    num = part.cast("long") * F.lit(200 * scale) + whole.cast("long")
-    den = whole.cast("long") * F.lit(2)
-    # num - num mod den is an exact multiple of den, so the division is exact.
-    rounded = ((num - F.pmod(num, den)) / den).cast("long")
+    num = (part.cast("long") * F.lit(200 * scale) + whole.cast("long")).cast("decimal(20,0)")
+    den = (whole.cast("long") * F.lit(2)).cast("decimal(20,0)")
+    # num - num mod den is an exact multiple of den, so the decimal division is exact.
+    rounded = ((num - num % den) / den).cast("long")
     return F.when(whole > 0, rounded.cast("double") / F.lit(float(scale)))
 
 

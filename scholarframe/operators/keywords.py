@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarframe.session import stage
+
 # Quantiles reported for the score distribution.
 SCORE_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -76,11 +78,16 @@ def approx_top_keywords(kw: DataFrame, k: int = 10, max_items_tracked: int = 10_
     """Frequent keywords with estimated counts from a mergeable frequent-items sketch.
 
     One pass, no shuffle of keywords: each task builds a sketch of at most
-    ``max_items_tracked`` items and the sketches are merged.
+    ``max_items_tracked`` items and the sketches are merged. Where frequencies are so flat that
+    the sketch cannot tell ``k`` frequent keywords, they are counted exactly instead.
     """
     top = kw.where(F.col("keywords").isNotNull()).agg(
         F.expr(f"approx_top_k(keywords, {int(k)}, {int(max_items_tracked)})").alias("top")
     )
+    top = stage(top, "top-keywords")
+    if top.select(F.coalesce(F.size("top"), F.lit(0))).first()[0] < k:
+        exact = top_keywords(kw.where(F.col("keywords").isNotNull()), k)
+        return exact.select("keywords", F.col("rows").cast("double").alias("est_rows"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("keywords"), F.col("t.count").cast("double").alias("est_rows")
     )

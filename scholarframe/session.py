@@ -6,6 +6,8 @@ Intermediate tables and checkpoints go under the folder the cluster names in
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import uuid
 
@@ -78,13 +80,22 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root.rstrip("/"), "scholarframe", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a staged table of this run, if the session still runs."""
+    with contextlib.suppress(Exception):
+        hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder of the shared work area and read it back.
 
     This cuts the lineage like ``checkpoint()`` does, but computes the plan only once
     (``checkpoint()`` runs it a second time to write its files unless it was cached first),
-    and the written table survives the loss of any executor.
+    and the written table survives the loss of any executor. It is removed when the process
+    that runs the job ends, as results may be read until then.
     """
     path = fresh_path(df.sparkSession, name)
+    atexit.register(_remove, df.sparkSession, path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -8,6 +8,7 @@ leaves exactly one copy of the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,9 @@ def write_keyed(df: DataFrame, path: str, key: str = "dkey", rows_per_file: int
 
 # Largest number of distinct keys turned into an IN filter on the Parquet scan by ``lookup``.
 MAX_IN_LIST_KEYS = 10_000
+# Parquet scans skip row groups by each key of a list only up to this length; longer lists
+# would be reduced to their smallest and largest key.
+PUSHED_KEYS = 10
 
 
 def lookup(
@@ -111,4 +115,8 @@ def lookup(
         if len(few) > max_in_list:
             return table.join(wanted, table[key] == wanted["__key"], "left_semi")
         keys = [r["__key"] for r in few]
-    return table.where(F.col(key).isin([k for k in keys if k is not None]))
+    keys = sorted({k for k in keys if k is not None})
+    found = [F.col(key).isin(keys[n : n + PUSHED_KEYS]) for n in range(0, len(keys), PUSHED_KEYS)] or [F.lit(False)]
+    while len(found) > 1:  # a balanced tree, so that many keys do not nest deeply
+        found = [a if b is None else a | b for a, b in zip_longest(found[::2], found[1::2])]
+    return table.where(found[0])

@@ -17,6 +17,9 @@ from scholarframe.sources.dumps import dump_data_lines, with_fields
 
 # The schema of Spark's binary-file source; only ``path`` is ever selected, so file
 # contents are not read by the stream itself.
+# Without it, a file stream ignores files a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -48,7 +51,7 @@ def ingest_new_slices(
     out: str,
     checkpoint: str,
     file_targets: DataFrame | None = None,
-    pattern: str = "*.sql",
+    pattern: str | None = None,
     max_files_per_trigger: int = 64,
 ) -> None:
     """Take every dump file that has landed since the last run and append its rows to ``out``.
@@ -56,12 +59,14 @@ def ingest_new_slices(
     Runs until the files present now are processed (``availableNow``) and returns. Rows are
     ``file_name, line_no, target, fields`` for data lines that are valid UTF-8 and have their
     COPY list's field count; ``target`` comes from ``file_targets`` (``file_name, target``).
+    Files of every name and age are taken; ``pattern`` limits them to matching names.
     """
     listing = (
         spark.readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
-        .option("pathGlobFilter", pattern)
+        .option("pathGlobFilter", pattern or "*")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(landing)
         .select("path")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scholarframe.functions.columns import pct_half_up
 from scholarframe.operators.quality import keyword_missing_rules
 from scholarframe.schemas import KEYWORDS_SCHEMA
+from scholarframe.streaming.ingest import ANY_AGE
 
 
 def _snapshot_writer(snapshot: str):
@@ -36,7 +37,7 @@ def stream_keyword_missing_profile(
 
     ``source`` is a folder or glob of Parquet files with the keywords schema.
     """
-    reader = spark.readStream.schema(KEYWORDS_SCHEMA)
+    reader = spark.readStream.schema(KEYWORDS_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)

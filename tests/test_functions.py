@@ -105,3 +105,16 @@ def test_encoding_labels_and_garbled_text(spark):
 def test_pct_half_up(spark, part, whole, decimals, expected):
     df = spark.createDataFrame([(part, whole)], "p long, w long")
     assert df.select(pct_half_up(F.col("p"), F.col("w"), decimals).alias("x")).first()["x"] == expected
+
+
+def test_percentages_are_exact_for_large_counts(spark):
+    from fractions import Fraction
+
+    from scholarframe.functions.columns import pct_half_up
+
+    wholes = [10**12 - 7 * n for n in range(200)]
+    rows = [(w // 3 + 12345 * n, w) for n, w in enumerate(wholes)]
+    df = spark.createDataFrame(rows, "part long, whole long")
+    got = df.select("part", "whole", pct_half_up(F.col("part"), F.col("whole"), 4).alias("p")).collect()
+    for r in got:
+        assert r.p == int(Fraction(r.part * 10**6, r.whole) + Fraction(1, 2)) / 10**4

@@ -53,3 +53,17 @@ def test_profile_of_an_empty_stream_is_null(spark):
     profile = stream_keyword_missing_profile(spark, landing, os.path.join(base, "snap"), os.path.join(base, "ck"))
     rows = profile.collect()
     assert len(rows) == 7 and all(r["pct_missing"] is None for r in rows)
+
+
+def test_old_files_and_other_names_are_taken(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, checkpoint = (os.path.join(base, p) for p in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    row = "k{i}\tw\tw\t1\t0.5\t1\t2021-01-01"
+    land(landing, "a.sql", dump([row.format(i=1)]))
+    ingest_new_slices(spark, landing, out, checkpoint)
+    land(landing, "late.dump", dump([row.format(i=2)]))
+    month_ago = os.path.getmtime(os.path.join(landing, "a.sql")) - 30 * 86_400
+    os.utime(os.path.join(landing, "late.dump"), (month_ago, month_ago))
+    ingest_new_slices(spark, landing, out, checkpoint)
+    assert {r["fields"][0] for r in read_ingested(spark, out).collect()} == {"k1", "k2"}

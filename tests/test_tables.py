@@ -3,6 +3,7 @@ samples, lookups, legacy encodings and reports."""
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 from decimal import Decimal
 from math import ceil
@@ -165,3 +166,17 @@ def test_reports_agree_with_single_jobs(spark, sf001):
     assert kd["top_keywords"] == single(kj.top_keywords(spark, sf001), ["keywords"], ["rows"])
     assert kd["score_distribution"] == single(kj.keyword_score_distribution(spark, sf001), ["keyword_score"], ["frequency"])
     assert kd["token_distribution"] == single(kj.keyword_token_distribution(spark, sf001), ["keyword_tokens"], ["frequency"])
+
+
+def test_many_lookup_keys_skip_row_groups(spark):
+    from scholarframe.sources.tables import lookup, write_keyed
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/keyed"
+    write_keyed(spark.range(100_000).selectExpr("lpad(id, 32, '0') AS dkey", "id"), path, rows_per_file=2_000)
+    keys = [f"{n:032d}" for n in (*range(6), *range(99_990, 99_996))]
+    found = lookup(spark, path, keys)
+    assert sorted(r.dkey for r in found.collect()) == keys
+    plan = found._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    scan = plan.collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
