@@ -27,7 +27,9 @@ ANCHOR_BYTES = 32
 # Long texts are searched for anchors in overlapping parts of this size.
 PART_BYTES = 1 << 20
 # Occurrences sorted at a time; whole groups of equal anchors stay together.
-SORTED_AT_ONCE = 1 << 15
+SORTED_AT_ONCE = 1 << 13
+# Places that a task gathers before it hands on each different surrounding once.
+GATHERED_PLACES = 1 << 17
 
 
 def anchors(text: bytes, match: int = MATCH_BYTES, size: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -130,11 +132,14 @@ def sorted_suffixes(
     raise AssertionError
 
 
-def repeated_reach(group: list[int], before: list[bytes], after: list[bytes], match: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of an anchor, how far repeated windows around it start before it.
+def repeated_reach(
+    group: list[int], before: list[bytes], after: list[bytes], match: int, places: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each surrounding of an anchor, how far repeated windows around it start before it.
 
-    Equal anchors are neighbours and share a number in ``group``. Gives the nearest and the
-    farthest start; the farthest is -1 where no window of ``match`` bytes occurs again.
+    Equal anchors are neighbours and share a number in ``group``; ``places`` tells how often a
+    surrounding occurs. Gives the nearest and the farthest start; the farthest is -1 where no
+    window of ``match`` bytes occurs again.
     """
     n = len(group)
     numbers = np.array(group)
@@ -162,6 +167,9 @@ def repeated_reach(group: list[int], before: list[bytes], after: list[bytes], ma
         again = whole[order[np.concatenate((same, [False])) | np.concatenate(([False], same))]]
         nearest[again] = np.minimum(nearest[again], start)
         farthest[again] = start
+    # Where all of a surrounding occurs again, so does every window in it.
+    often = (np.array(places) > 1) & (left + right >= match)
+    nearest, farthest = np.where(often, np.maximum(0, match - right), nearest), np.where(often, left, farthest)
     return nearest, farthest
 
 
@@ -185,14 +193,23 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, id_col: str = "doc
     wanted = found.join(often, "anchor").groupBy("doc").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        # Copies and repetitive texts have the same surroundings again and again: each is sent once.
+        gathered: dict[tuple, list[tuple[int, int]]] = {}
+        size = 0
         for doc, text, places in rows:
             for place in places:
                 at = place["at"]
-                yield place["anchor"], doc, at, text[max(0, at - match + ANCHOR_BYTES) : at], text[at : at + match]
+                around = place["anchor"], text[max(0, at - match + ANCHOR_BYTES) : at], text[at : at + match]
+                gathered.setdefault(around, []).append((doc, at))
+            size += len(places)
+            if size > GATHERED_PLACES or len(gathered) > GATHERED_PLACES // 8:
+                yield from ((*around, found) for around, found in gathered.items())
+                gathered, size = {}, 0
+        yield from ((*around, found) for around, found in gathered.items())
 
     around = map_rows(
         texts.join(wanted, "doc").select("doc", "text", "places"), cut,
-        "anchor long, doc long, at long, before binary, after binary", 4096,
+        "anchor long, before binary, after binary, places array<struct<doc: long, at: long>>", 1024,
     )
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -206,10 +223,16 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, id_col: str = "doc
             yield from spans(part)
 
     def spans(part: list[tuple]) -> Iterator[tuple]:
-        group, doc, at, before, after = zip(*part, strict=True)
-        nearest, farthest = repeated_reach(group, before, after, match)
-        for k in np.flatnonzero(farthest >= 0).tolist():
-            yield doc[k], at[k] - int(farthest[k]), at[k] - int(nearest[k]) + match
+        # Several tasks may have sent the same surrounding.
+        merged: dict[tuple, list] = {}
+        for *around, places in part:
+            merged.setdefault(tuple(around), []).extend(places)
+        group, before, after = zip(*merged, strict=True)
+        nearest, farthest = repeated_reach(group, before, after, match, [len(found) for found in merged.values()])
+        for k, places in enumerate(merged.values()):
+            if farthest[k] >= 0:
+                for place in places:
+                    yield place["doc"], place["at"] - int(farthest[k]), place["at"] - int(nearest[k]) + match
 
     around = around.repartition("anchor").sortWithinPartitions("anchor")
     repeats = map_rows(around, compare, "doc long, start long, end long", 4096)
