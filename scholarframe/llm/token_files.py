@@ -153,6 +153,7 @@ class TextEncoder(dict):
             and not split.add_prefix_space
         )
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_stretch &= not any(" " in special for special in self.special)
         self.symbols = byte_symbols()
 
     def whole(self, text: str) -> bytes:
@@ -179,10 +180,10 @@ class TextEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not self.by_stretch or SPACED.search(text) or any(" " in special for special in self.special):
+        if not self.by_stretch or "\0" in text or SPACED.search(text):
             return self.whole(text)
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
+        # Every stretch keeps the blank before it.
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 def write_tokens(
