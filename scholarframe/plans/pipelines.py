@@ -1,6 +1,6 @@
 """End-to-end builds: dump slices to typed tables and their derived tables.
 
-Both builds are safe to rerun: every table is replaced through Spark's atomic job commit,
+Both builds are safe to rerun: every table is replaced as a whole when its job commits,
 so a rerun, or a restart after a stop, leaves the same tables and no duplicated parts.
 Rejected data lines and files without a COPY block are written to a quarantine table with
 the reason for each; accepted plus rejected data lines always equal all data lines.

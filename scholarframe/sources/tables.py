@@ -1,8 +1,8 @@
 """Typed tables: reading, loading text parts with types, materialising, keyed layout.
 
-Output locations are always arguments. Writes use Spark's own overwrite, which replaces a
-table atomically through the job commit, so a rerun or a restart after a failed write
-leaves exactly one copy of the table.
+Output locations are always arguments. Writes use Spark's own overwrite: the old
+table is removed first and the new one appears when its job commits. After a failed write the
+table is missing until a rerun, which leaves exactly one copy of it.
 """
 
 from __future__ import annotations
