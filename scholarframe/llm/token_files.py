@@ -274,14 +274,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def task(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for file, block, n, doc_ids, doc_tokens, symbols, counts, states, stream, _, crc32 in rows:
+        for _, _, n, doc_ids, doc_tokens, symbols, counts, states, stream, crc32, start in rows:
             ids = checked_block(n, symbols, counts, states, stream, crc32)
             at = 0
             for doc_id, size in zip(doc_ids, doc_tokens, strict=True):
-                yield file, block, at, doc_id, size, ids[at : at + size].astype("<u4").tobytes()
+                yield doc_id, start + at, size, ids[at : at + size].tobytes()
                 at += size
 
-    docs = map_rows(blocks, task, "file long, block long, at long, doc_id long, n_tokens long, ids binary", 256)
-    return docs.join(starts, (F.col("file") == F.col("f")) & (F.col("block") == F.col("b"))).select(
-        "doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens", "ids"
-    )
+    # The starts join the blocks while these are still coded, and so much smaller.
+    placed = blocks.join(starts, (F.col("file") == F.col("f")) & (F.col("block") == F.col("b")))
+    return map_rows(placed.drop("f", "b", "checkpoints"), task, "doc_id long, start long, n_tokens long, ids binary", 256)
