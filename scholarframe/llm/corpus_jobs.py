@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarframe.llm import (
@@ -69,7 +69,10 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     found = license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
     base, notices = F.col("phrases"), F.col("notices")
-    labels = lambda *parts: F.array_join(F.array_sort(F.array_distinct(F.concat(*parts))), ",")
+
+    def labels(*parts: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*parts))), ",")
+
     return found.select(
         "doc_id",
         "n_words",

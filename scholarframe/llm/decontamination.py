@@ -131,7 +131,7 @@ def find_leaks(
     found = docs.select(
         *kept, F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("spans"),
         F.array().cast("array<string>").alias("items"),
-    )
+    )
     text_at = kept.index(text_col)
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in found.schema)
     for number, block in enumerate(item_blocks(benchmark, item_col, item_text_col, automaton_chars)):

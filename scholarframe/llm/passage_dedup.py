@@ -183,4 +183,4 @@ def shared_passages(
     return map_rows(
         both.select("doc", "other", "xs", "ys", "own", "its"), compare,
         "doc long, start long, end long, other long, other_start long, other_end long, equal long", 4096,
-    )
+    )

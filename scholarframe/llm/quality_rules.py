@@ -58,7 +58,10 @@ def with_text_facts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda x, n: (x["w"] == F.get(windows, n + 1)["w"]) | ((n > 0) & (x["w"] == F.get(windows, F.greatest(n - 1, F.lit(0)))["w"])),
     )
     covered = F.flatten(F.transform(again, lambda x: F.array(x["n"], x["n"] + 1, x["n"] + 2)))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern)).cast("long")
+
     # As a generated column the facts are computed once for each row, however often they are used.
     return split.select(
         *docs.columns,
@@ -72,7 +75,7 @@ def with_text_facts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             count(r"\p{Lu}").alias("n_capitals"),
             count("!").alias("n_exclamations"),
         ))).alias("facts"),
-    )
+    )
 
 
 def rule_values(facts: Column) -> dict[str, Column]:

@@ -96,28 +96,25 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         turn = int(waiting[0])
 
 
-def similar_groups(
-    fingerprints: DataFrame, keys: Column, texts: DataFrame, features: Callable[[str], np.ndarray], percent: int
+def candidate_clusters(keyed: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all ids that share a key with another one; ``keyed`` has ``id`` and ``key``."""
+    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return connected(keyed.join(shared.select("key", "first"), "key").where("id > first").select("id", "first"))
+
+
+def confirmed_groups(
+    clusters: DataFrame, texts: DataFrame, features: Callable[[str], np.ndarray], percent: int
 ) -> DataFrame:
-    """``id`` and ``component``: the smallest id among all texts linked with it, directly or not.
+    """``node`` and ``component`` of all texts, given coarse clusters, that are really linked.
 
-    ``fingerprints`` holds ``id``, ``n`` (members of the set), ``digest`` (equal for equal sets)
-    and whatever ``keys``, an array of longs, is made from. ``texts`` holds ``id`` and ``text``,
-    and ``features`` gives the sorted set of a text. Empty sets are linked with nothing.
+    ``clusters`` has ``node``, ``component`` and ``n``, the members of the node's set; ``texts``
+    has ``id`` and ``text``, and ``features`` gives the sorted set of a text.
     """
-    first = fingerprints.where("n > 0").groupBy("n", "digest")
-    parts = [c for c in fingerprints.columns if c not in ("id", "n", "digest")]
-    distinct = stage(first.agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in parts)), "distinct-sets")
-    keyed = distinct.select("id", F.explode(keys).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("c")).where("c > 1")
-    clusters = connected(keyed.join(shared, "key").where("id > first").select("id", "first"))
-
     # Every cluster as one block, or as pairs of blocks if it is large.
-    sized = clusters.join(distinct.select(F.col("id").alias("node"), "n"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    blocks = clusters.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = sized.join(blocks, "component").select("node", "component", own.alias("own"), other.alias("other"))
+    placed = clusters.join(blocks, "component").select("node", "component", own.alias("own"), other.alias("other"))
     placed = placed.select("node", "component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
     work = placed.join(texts.select(F.col("id").alias("node"), "text"), "node")
     work = work.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q")
@@ -130,8 +127,24 @@ def similar_groups(
             for node, group in zip(ids, groups.tolist(), strict=True):
                 yield node, heads.setdefault(group, node)
 
-    links = map_rows(work.select("component", "p", "q", "node", "text"), confirm, "a long, b long", 4096)
-    confirmed = connected(links).select(F.col("node").alias("first_id"), "component")
+    return connected(map_rows(work.select("component", "p", "q", "node", "text"), confirm, "a long, b long", 4096))
+
+
+def similar_groups(
+    fingerprints: DataFrame, keys: Column, texts: DataFrame, features: Callable[[str], np.ndarray], percent: int
+) -> DataFrame:
+    """``id`` and ``component``: the smallest id among all texts linked with it, directly or not.
+
+    ``fingerprints`` holds ``id``, ``n`` (members of the set), ``digest`` (equal for equal sets)
+    and whatever ``keys``, an array of longs, is made from. ``texts`` holds ``id`` and ``text``,
+    and ``features`` gives the sorted set of a text. Empty sets are linked with nothing.
+    """
+    first = fingerprints.where("n > 0").groupBy("n", "digest")
+    parts = [c for c in fingerprints.columns if c not in ("id", "n", "digest")]
+    distinct = stage(first.agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in parts)), "distinct-sets")
+    clusters = candidate_clusters(distinct.select("id", F.explode(keys).alias("key")))
+    sized = clusters.join(distinct.select(F.col("id").alias("node"), "n"), "node")
+    confirmed = confirmed_groups(sized, texts, features, percent).select(F.col("node").alias("first_id"), "component")
     members = fingerprints.where("n > 0").select("id", "n", "digest")
     same = members.join(distinct.select("n", "digest", F.col("id").alias("first_id")), ["n", "digest"])
     return same.join(confirmed, "first_id", "left").select("id", F.coalesce("component", "first_id").alias("component"))

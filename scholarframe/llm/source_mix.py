@@ -82,7 +82,7 @@ def sampling_plan(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     closest = inside.withColumn("gap", gap).groupBy("s").agg(
         F.min_by("key", F.struct("gap", "key")).alias("key"), F.min("gap").alias("gap"),
         F.first(F.col("budget") - F.col("before")).alias("open"), F.first("b").alias("b"),
-    )
+    )
     # Where leaving out the whole bucket comes closer, no key of it is taken.
     last_key = F.when(F.col("open") <= F.col("gap"), F.lit(-1.0)).otherwise(F.col("key"))
     last = closest.select("s", F.col("b").alias("last_bucket"), last_key.alias("last_key"))

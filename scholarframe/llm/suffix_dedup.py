@@ -210,7 +210,7 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, id_col: str = "doc
     around = map_rows(
         texts.join(wanted, "doc").select("doc", "text", "places"), cut,
         "anchor long, before binary, after binary, places array<struct<doc: long, at: long>>", 1024,
-    )
+    )
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         part: list[tuple] = []

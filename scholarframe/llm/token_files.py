@@ -243,7 +243,7 @@ def group_blocks(group: list[tuple[int, bytes]]) -> Iterator[tuple]:
             yield (
                 end - start, [d for d, _ in members], [len(ids) // 4 for _, ids in members],
                 symbols, counts, *coded, zlib.crc32(part.tobytes()),
-            )
+            )
             start, first = end, k + 1
 
 

@@ -32,7 +32,10 @@ def components_of(links, nodes):
 def copies():
     """Made-up texts of which many are exact or edited copies of others."""
     rng = random.Random(3)
-    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+
+    def word():
+        return "".join(rng.choices("abcdefghij", k=5))
+
     texts = [[word() for _ in range(rng.randint(30, 200))] for _ in range(25)]
     for _ in range(60):
         text = list(rng.choice(texts))
@@ -80,6 +83,12 @@ def test_near_duplicate_lines(make_docs, copies):
     assert {(r.doc, r.line_no) for r in similar_lines(make_docs(texts)).collect()} == want
 
 
+def test_lines_of_texts_with_the_same_id(make_docs):
+    docs = make_docs(["a line to find again\nshort", "other words\n\na line to find again!\nshort"])
+    both = docs.union(docs.withColumn("text", docs.source)).union(docs)
+    assert {(r.doc, r.line_no) for r in similar_lines(both).collect()} == {(1, 2), (1, 3)}
+
+
 def test_repeated_strings(make_docs, copies):
     texts = [*copies, "ab" * 300, "é" * 150, "x" * 199, "x" * 200]
     raw = [(t or "").encode() for t in texts]
@@ -105,7 +114,10 @@ def test_fenwick_and_chains():
 
 def test_shared_passages(make_docs):
     rng = random.Random(5)
-    words = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+
     passage = words(60)
     fuzzy = [w if n % 15 else "edited" for n, w in enumerate(passage)]
     texts = [words(100), words(30) + passage + words(40), passage, words(7) + fuzzy + words(90), words(80) + passage[:20], None, "", "one"]

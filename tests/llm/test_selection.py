@@ -23,7 +23,7 @@ def plain_facts(text):
     return {
         "n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
         "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(covered),
-    }
+    }
 
 
 def test_text_facts(make_docs, odd_texts):

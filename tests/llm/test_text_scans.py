@@ -43,7 +43,7 @@ def test_leaks_match_a_search_of_every_window(spark, make_docs, odd_texts, autom
     texts = [
         *odd_texts, f"x {long} y", "two three four five six seven eight nine ten eleven!", "a short; item b short items",
         "two three four five six seven eight nine ten", f"{long} vierzehn 15 16 17 {long}", "three four five six seven eight nine ten eleven twelve",
-    ]
+    ]
     found = find_leaks(make_docs(texts), spark.createDataFrame(items, "item_id string, text string"), automaton_chars=automaton_chars)
     rows = {r.doc_id: r for r in found.collect()}
     assert len(rows) == len(texts)
