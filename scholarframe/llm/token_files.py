@@ -36,11 +36,14 @@ GROUP_TOKENS = 1 << 22
 CHECKPOINT_STEPS = 64
 SCALE_BITS = 18
 LOWEST = np.uint64(1 << 31)
-CACHED_WORDS = 400_000
+# Stretches of text that a worker remembers (about 200 MB); a full table starts anew.
+CACHED_WORDS = 1_000_000
 # How byte-level vocabularies split text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A blank before more white space: there the split into words depends on what follows.
 SPACED = re.compile(r" \s")
+# A line end that is not just between two words; any other one is a piece of its own.
+LOOSE_LINE_END = re.compile(r"\s\n|\n\s|\A\n|\n\Z")
 
 BLOCK_SCHEMA = (
     "file long, block long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, symbols binary, "
@@ -153,8 +156,9 @@ class TextEncoder(dict):
             and not split.add_prefix_space
         )
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_stretch &= not any(" " in special for special in self.special)
+        self.by_stretch &= not any(" " in special or "\n" in special for special in self.special)
         self.symbols = byte_symbols()
+        self.line_end = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -165,10 +169,12 @@ class TextEncoder(dict):
         return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
+        if self.by_stretch and "\n" in stretch and not LOOSE_LINE_END.search(stretch):
+            return self.line_end.join(map(self.__getitem__, stretch.split("\n")))
         if stretch[1:].isalpha() and stretch[0] == " ":
             ids = self.merge(stretch)
         elif stretch[-1:] in (".", ",") and stretch[1:-1].isalpha() and stretch[0] == " ":
-            return self[stretch[:-1]] + self[stretch[-1]]
+            ids = self[stretch[:-1]] + self[stretch[-1]]
         elif any(special in stretch for special in self.special):
             ids = self.whole(stretch)
         else:

@@ -1,5 +1,6 @@
 """Token counts, leaks, licences and token files against plain Python readings of their rules."""
 
+import random
 import re
 import zlib
 from array import array
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from scholarframe.llm.decontamination import find_leaks
 from scholarframe.llm.license_scan import TEMPLATES, find_licenses
 from scholarframe.llm.token_counts import TokenCounter, count_tokens
-from scholarframe.llm.token_files import CHECKPOINT_STEPS, LANES, Table, checked_block, decode_block, encode_block, read_tokens, write_tokens
+from scholarframe.llm.token_files import CHECKPOINT_STEPS, LANES, Table, TextEncoder, checked_block, decode_block, encode_block, read_tokens, write_tokens
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -112,3 +113,11 @@ def test_empty_tables(spark, make_docs, tokenizer_json, tmp_path):
     assert find_licenses(none).count() == 0
     write_tokens(none, str(tmp_path / "none"), tokenizer_json("byte_bpe_50k.json"), 2)
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_token_ids_of_odd_texts_match_the_tokenizer(tokenizer_json):
+    rng = random.Random(4)
+    parts = ["a", "The", " ", " b", "\n", "x\ny", "é", "中", ".", "'s", "12", "\t", "\x1c", "\xa0", " ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)] + ["a\n" * 5000 + "b"]
+    encoder = TextEncoder(tokenizer_json("byte_bpe_50k.json"))
+    assert [t for t in texts if encoder.encode(t) != encoder.whole(t)] == []
