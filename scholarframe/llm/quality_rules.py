@@ -1,14 +1,17 @@
 """Quality rules whose thresholds come with a guarantee, in DataFrame functions only.
 
 Each rule rejects a document when a value of its text (say, symbols for each word) exceeds a
-cutoff. The cutoffs are fitted on labelled documents: for every stratum and rule, the lowest
-cutoff is taken at which an exact binomial test shows that good documents are rejected no more
-often than allowed. The error level is shared among all tests, so with high confidence all
-chosen cutoffs keep the promise at once. A stratum with too few labels rejects nothing.
+cutoff. The cutoffs are fitted on labelled documents: in every stratum they are tightened step
+by step, in an order fixed in advance, for as long as an exact binomial test shows that all
+rules together reject good documents no more often than allowed. As the first failure ends
+the tests, only the strata share the error level, and with high confidence all chosen cutoffs
+keep the promise at once. A stratum with too few labels (about 230 for five strata) rejects nothing.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +93,11 @@ def rule_values(facts: Column) -> dict[str, Column]:
     }
 
 
+def fails_base(facts: Column) -> Column:
+    """The base rule: fewer than 50 words, or more than half the words repeated."""
+    return (facts["n_words"] < 50) | (100 * facts["n_repeat_words"] > 50 * facts["n_words"])
+
+
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
     """P(X <= k) for X binomial with n trials and probability p, summed exactly from its terms."""
     log_odds = F.log(F.lit(p / (1 - p)))
@@ -113,33 +121,30 @@ def fit_cutoffs(
 ) -> DataFrame:
     """Certified cutoffs of each stratum: ``stratum`` and ``cutoffs``, a map from rule to cutoff.
 
-    ``good`` holds labelled good documents with their ``facts``. A document may fall to any
-    rule, so each rule gets an equal part of the allowed false rejections; the error level is
-    divided by the number of tests (strata x rules x cutoffs).
+    ``good`` holds labelled good documents with their ``facts``; those that the base rule rejects
+    anyway do not count, as no cutoff decides on them. Every step tightens one rule;
+    first all rules take their loosest cutoff, one after another, then the next one. A step is
+    tested by the documents that fall to any rule so far, so their number never sinks and the
+    steps that pass are those before the first failure.
     """
-    allowed = max_false_rejection / len(cutoffs)
+    good = good.where(~fails_base(F.col("facts")))
     values = rule_values(F.col("facts"))
-    over = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.count_if(values[rule] > cutoff).alias("k"))
-        for rule, steps in cutoffs.items()
-        for cutoff in steps
-    ]
-    counts = good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), F.array(*over).alias("tests"))
-    strata = good.select(F.count_distinct(F.coalesce(F.col(stratum).cast("string"), F.lit("")))).first()[0] + 1
-    level = error_level / (strata * len(over))
+    rounds = itertools.zip_longest(*([(rule, c) for c in sorted(steps, reverse=True)] for rule, steps in cutoffs.items()))
+    order = [step for group in rounds for step in group if step]
+    falls = F.least(*(F.when(values[rule] > cutoff, n) for n, (rule, cutoff) in enumerate(order)), F.lit(len(order)))
+    tests = F.array(*(F.struct(F.lit(n).alias("step"), F.count_if(F.col("falls") <= n).alias("k")) for n in range(len(order))))
+    counts = good.select(F.col(stratum).alias("stratum"), falls.alias("falls")).groupBy("stratum")
+    counts = counts.agg(F.count("*").alias("n"), tests.alias("tests"))
+    level = error_level / max(1, good.select(stratum).distinct().count())
     # Beyond the expected number no test can pass, so its terms need not be summed.
-    tests = counts.select("stratum", "n", F.inline("tests")).where(F.col("k") <= F.col("n") * allowed)
-    passed = tests.where(binomial_tail(F.col("k"), F.col("n"), allowed) <= level)
-    best = passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    likely = counts.select("stratum", "n", F.inline("tests")).where(F.col("k") <= F.col("n") * max_false_rejection)
+    passed = likely.where(binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= level)
+    taken = [F.create_map(*(F.lit(x) for pair in dict(order[: n + 1]).items() for x in pair)) for n in range(len(order))]
+    return passed.groupBy("stratum").agg(F.max("step").alias("step")).select("stratum", F.get(F.array(*taken), "step").alias("cutoffs"))
 
 
 def judge(docs: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    """Add ``base_failed``, ``failed_rules`` and ``kept`` to documents with their ``facts``.
-
-    The base rule rejects texts of fewer than 50 words, and texts of which more than half
-    the words are repeated.
-    """
+    """Add ``base_failed``, ``failed_rules`` and ``kept`` to documents with their ``facts``."""
     facts, limits = F.col("facts"), F.col("__cutoffs")
     joined = docs.join(
         cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs")),
@@ -149,9 +154,8 @@ def judge(docs: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     failed = F.array_compact(
         F.array(*(F.when(value > F.try_element_at(limits, F.lit(rule)), F.lit(rule)) for rule, value in rule_values(facts).items()))
     )
-    base = (facts["n_words"] < 50) | (100 * facts["n_repeat_words"] > 50 * facts["n_words"])
     return (
-        joined.withColumn("base_failed", base)
+        joined.withColumn("base_failed", fails_base(facts))
         .withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("__stratum", "__cutoffs")

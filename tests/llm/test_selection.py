@@ -53,6 +53,20 @@ def test_cutoffs_keep_good_documents_and_reject_bad_ones(spark):
     assert (kept[9000], kept[9001], kept[9002]) == (False, True, True)
 
 
+def test_few_hundred_labels_certify_cutoffs(spark):
+    def facts(symbols):
+        counts = {"n_words": 100, "word_chars": 500, "n_symbols": symbols, "n_lines": 9, "n_dup_lines": 0, "n_repeat_words": 0, "n_capitals": 9}
+        return {**counts, "n_exclamations": 0}
+
+    schema = f"doc_id long, lang string, facts struct<{', '.join(f'{name}: long' for name in facts(0))}>"
+    # In "noisy" one good document in ten has many symbols: all rules together may not reject so many.
+    good = [(n, lang, facts(70 if lang == "noisy" and n % 10 == 0 else 0)) for lang in ("rare", "noisy", None) for n in range(250)]
+    cutoffs = q.fit_cutoffs(spark.createDataFrame(good, schema), "lang")
+    bad = spark.createDataFrame([(n, lang, facts(25)) for n, lang in enumerate(["rare", "noisy", None, "unlabelled"])], schema)
+    assert {r.doc_id: r.kept for r in q.judge(bad, cutoffs, "lang").collect()} == {0: False, 1: True, 2: False, 3: True}
+    assert {r.stratum: r.cutoffs["symbols_per_word"] for r in cutoffs.collect()} == {"rare": 0.05, "noisy": 0.8, None: 0.05}
+
+
 def test_no_labels_rejects_nothing_beyond_the_base_rule(spark, make_docs):
     facts = q.with_text_facts(make_docs(["one", None, " ".join(f"w{n}" for n in range(60))]))
     none = q.labelled_good(facts, spark.createDataFrame([], "doc_id long, quality int"))
