@@ -1,8 +1,9 @@
 """Find fuzzy passages that documents share, by chaining common seeds.
 
 Seeds are runs of words, sampled so that equal passages keep equal seeds. Each seed leads to
-the first document that holds it, so a passage in many documents is compared with one of them
-instead of with all. The seeds that two documents share are chained in order: a Fenwick tree
+the first document that holds it, and to the last earlier one in which the same longer stretch
+of words follows. So a passage in many documents is compared with a few of them instead of with
+all, and a short run that also stands elsewhere does not hide it. The seeds that two documents share are chained in order: a Fenwick tree
 gives the best chain before each seed, less a cost for the words skipped. Chains are then
 aligned word by word, which also finds the ends of the passage.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarframe.llm.near_dedup import word_hashes
@@ -31,16 +32,18 @@ MIN_SHARE = 0.8
 ALIGNED_GAP = 256
 
 
-def seeds(words: np.ndarray) -> tuple[list[int], list[int]]:
-    """Position and hash of the sampled seeds of a document."""
+def seeds(words: np.ndarray, stretches: tuple[int, ...] = ()) -> tuple[list[int], ...]:
+    """Position and hash of the sampled seeds of a document, and hashes of the ``stretches`` of words from there."""
     n = len(words) - SEED_WORDS + 1
     if n < 1:
-        return [], []
-    at = np.arange(n)
-    hashes = range_hashes(prefix_hashes(words), at, at + SEED_WORDS)
+        return ([],) * (2 + len(stretches))
+    at, prefix = np.arange(n), prefix_hashes(words)
+    hashes = range_hashes(prefix, at, at + SEED_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, min(SEED_WINDOW, n))
     chosen = np.unique(at[: len(windows)] + windows.argmin(axis=1))
-    return chosen.tolist(), hashes[chosen].view(np.int64).tolist()
+    # Stretches are compared under equal seeds only, where 32 bits tell them apart.
+    longer = (range_hashes(prefix, chosen, np.minimum(chosen + size, len(words))).astype(np.uint32).view(np.int32) for size in stretches)
+    return chosen.tolist(), hashes[chosen].view(np.int64).tolist(), *(part.tolist() for part in longer)
 
 
 class Fenwick:
@@ -141,17 +144,26 @@ def shared_passages(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     texts = texts.where("doc IS NOT NULL AND text IS NOT NULL")
 
+    stretches = (min_words // 4, min_words // 2, min_words)
+    names = [f"next_{size}" for size in stretches]
+
     def sample(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text in rows:
-            for at, seed in zip(*seeds(word_hashes(text)), strict=True):
-                yield seed, doc, at
-
-    found = stage(map_rows(texts, sample, "seed long, doc long, at int", 1 << 14), "seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-    first = first.where("last > first.doc").select("seed", "first")
-    pairs = found.join(first, "seed").where("doc > first.doc")
-    pairs = pairs.groupBy("doc", F.col("first.doc").alias("other")).agg(
-        F.collect_list(F.struct("at", F.col("first.at").alias("other_at"))).alias("pairs")
+            for at, *hashes in zip(*seeds(word_hashes(text), stretches), strict=True):
+                yield doc, at, *hashes
+
+    found = map_rows(texts, sample, f"doc long, at int, seed long, {', '.join(f'{name} int' for name in names)}", 1 << 14)
+    place = F.struct("doc", "at")
+    same_seed = Window.partitionBy("seed").orderBy("doc")
+    found = found.repartition("seed").withColumn("first", F.first(place).over(same_seed.orderBy("doc", "at")))
+    found = found.where("doc > first.doc")
+    for name in names:
+        # The frame ends before the document itself, in which a seed may stand several times.
+        earlier = Window.partitionBy("seed", name).orderBy("doc").rangeBetween(Window.unboundedPreceding, -1)
+        found = found.withColumn(f"last_{name}", F.last(place).over(earlier))
+    others = F.array_distinct(F.array_compact(F.array("first", *(f"last_{name}" for name in names))))
+    pairs = found.select("doc", "at", F.explode(others).alias("its")).groupBy("doc", F.col("its.doc").alias("other")).agg(
+        F.collect_list(F.struct("at", F.col("its.at").alias("other_at"))).alias("pairs")
     )
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -180,7 +192,10 @@ def shared_passages(
             if equal >= min_words and equal >= min_share * max(end - start, other_end - other_start):
                 yield doc, start, end, other, other_start, other_end, equal
 
-    return map_rows(
+    rows = map_rows(
         both.select("doc", "other", "xs", "ys", "own", "its"), compare,
         "doc long, start long, end long, other long, other_start long, other_end long, equal long", 4096,
     )
+    # A passage found in several documents is reported with the first of them.
+    found_in = F.min(F.struct("other", "other_start", "other_end", "equal")).alias("found")
+    return rows.groupBy("doc", "start", "end").agg(found_in).select("doc", "start", "end", "found.*")

@@ -129,6 +129,20 @@ def test_shared_passages(make_docs):
     assert spans[3][0][0] in (7, 8) and spans[3][0][1:3] == (67, 1)
 
 
+def test_passages_whose_parts_also_stand_elsewhere(make_docs):
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(5000)}" for _ in range(n)]
+
+    passage = words(60)
+    half, rest = passage[:30], passage[30:]
+    # Documents 2 and 5 hold all of it; others before and between them hold a half.
+    texts = [half + words(50), words(50) + rest, words(20) + passage, words(9) + half, rest + words(9), passage + words(20)]
+    rows = shared_passages(make_docs([" ".join(t) for t in texts])).collect()
+    assert [(r.doc, r.start, r.end, r.other, r.other_start, r.other_end, r.equal) for r in rows] == [(5, 0, 60, 2, 20, 80, 60)]
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["x"]).where("doc_id < 0")
     assert similar_documents(none).count() == similar_lines(none).count() == without_repeats(none).count() == shared_passages(none).count() == 0
