@@ -5,7 +5,8 @@ the first document that holds it, and to the last earlier one in which the same
 of words follows. So a passage in many documents is compared with a few of them instead of with
 all, and a short run that also stands elsewhere does not hide it. The seeds that two documents share are chained in order: a Fenwick tree
 gives the best chain before each seed, less a cost for the words skipped. Chains are then
-aligned word by word, which also finds the ends of the passage.
+aligned word by word, which also finds the ends of the passage, and cut where they join two
+passages over different text.
 """
 
 from __future__ import annotations
@@ -100,14 +101,17 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two stretches run alike from their start, and how many words are equal there."""
+def reach(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int]:
+    """How far two stretches run alike from their start, and how many words are equal there.
+
+    An unlike word costs as much as ``cost`` equal ones earn.
+    """
     n = min(len(a), len(b), 4096)
     if not n:
         return 0, 0
     same = a[:n] == b[:n]
-    total = np.cumsum(np.where(same, 1, -2))
-    fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 8)
+    total = np.cumsum(np.where(same, 1, -cost))
+    fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 4 * cost)
     total = total[: fallen[0]] if len(fallen) else total
     if not len(total) or total.max() <= 0:
         return 0, 0
@@ -115,15 +119,36 @@ def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return end, int(same[:end].sum())
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """The passage around a chain: start and end in both documents, and the words in common."""
-    (x, y), (u, v) = chain[0], chain[-1]
-    back, equal = reach(a[:x][::-1], b[:y][::-1])
-    ahead, same = reach(a[u:], b[v:])
-    equal += same
-    for (p, q), (r, s) in zip(chain, chain[1:], strict=False):
-        equal += common_words(a[p:r], b[q:s])
-    return x - back, u + ahead, y - back, v + ahead, equal
+def passages(
+    a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], min_words: int, min_share: float
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """The passages along a chain that meet both limits: start and end in both documents, and the words in common.
+
+    Where too few words are equal, the chain is cut at its worst gap and both parts are tried again.
+    """
+    gaps = list(zip(chain, chain[1:], strict=False))
+    equal = np.array([common_words(a[p:r], b[q:s]) for (p, q), (r, s) in gaps], np.int64)
+    unlike = np.array([max(r - p, s - q) for (p, q), (r, s) in gaps], np.int64) - equal
+    parts = [(0, len(chain) - 1)]
+    while parts:
+        first, last = parts.pop()
+        (x, y), (u, v) = chain[first], chain[last]
+        # A part ends before the seeds of its neighbours.
+        p, q = (chain[first - 1][0] + SEED_WORDS, chain[first - 1][1] + SEED_WORDS) if first else (0, 0)
+        r, s = chain[last + 1] if last + 1 < len(chain) else (len(a), len(b))
+        # Ends that are less alike than the whole must be are left out if it fails with them.
+        for cost in (2, 4):
+            back, before = reach(a[p:x][::-1], b[q:y][::-1], cost)
+            ahead, after = reach(a[u:r], b[v:s], cost)
+            same = before + after + int(equal[first:last].sum())
+            length = max(u + ahead - x, v + ahead - y) + back
+            if same >= min_words and same >= min_share * length:
+                yield x - back, u + ahead, y - back, v + ahead, same
+                break
+        else:
+            if first < last and length >= min_words and unlike[first:last].any():
+                cut = first + int(unlike[first:last].argmax())
+                parts += [(first, cut), (cut + 1, last)]
 
 
 def shared_passages(
@@ -188,9 +213,8 @@ def shared_passages(
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, other, xs, ys, own, its in rows:
             a, b = np.frombuffer(own, "<u2"), np.frombuffer(its, "<u2")
-            start, end, other_start, other_end, equal = align(a, b, list(zip(xs, ys, strict=True)))
-            if equal >= min_words and equal >= min_share * max(end - start, other_end - other_start):
-                yield doc, start, end, other, other_start, other_end, equal
+            for start, end, *its_part in passages(a, b, list(zip(xs, ys, strict=True)), min_words, min_share):
+                yield doc, start, end, other, *its_part
 
     rows = map_rows(
         both.select("doc", "other", "xs", "ys", "own", "its"), compare,

@@ -143,6 +143,21 @@ def test_passages_whose_parts_also_stand_elsewhere(make_docs):
     assert [(r.doc, r.start, r.end, r.other, r.other_start, r.other_end, r.equal) for r in rows] == [(5, 0, 60, 2, 20, 80, 60)]
 
 
+@pytest.mark.parametrize("gap", [20, 60, 120])
+def test_two_passages_with_other_text_between_them(make_docs, gap):
+    rng = random.Random(gap)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    one, two = words(60), words(60)
+    rows = shared_passages(make_docs([" ".join(one + words(gap) + two) for _ in range(2)])).collect()
+    if gap == 20:  # together they still meet the share
+        assert [(r.start, r.end, r.equal) for r in rows] == [(0, 140, 120)]
+    else:
+        assert sorted((r.start, r.end, r.equal) for r in rows) == [(0, 60, 60), (60 + gap, 120 + gap, 60)]
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["x"]).where("doc_id < 0")
     assert similar_documents(none).count() == similar_lines(none).count() == without_repeats(none).count() == shared_passages(none).count() == 0
