@@ -24,7 +24,7 @@ from scholarframe.session import stage
 
 SEED_WORDS = 5
 # Of every window of this many seeds the one with the lowest hash is kept.
-SEED_WINDOW = 16
+SEED_WINDOW = 4
 # Cost of each word skipped in either document; a seed earns its words.
 GAP_COST = 0.1
 MIN_WORDS = 40
@@ -42,8 +42,8 @@ def seeds(words: np.ndarray, stretches: tuple[int, ...] = ()) -> tuple[list[int]
     hashes = range_hashes(prefix, at, at + SEED_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, min(SEED_WINDOW, n))
     chosen = np.unique(at[: len(windows)] + windows.argmin(axis=1))
-    # Stretches are compared under equal seeds only, where 32 bits tell them apart.
-    longer = (range_hashes(prefix, chosen, np.minimum(chosen + size, len(words))).astype(np.uint32).view(np.int32) for size in stretches)
+    # Stretches are compared under equal seeds only, where 16 bits tell them apart.
+    longer = (range_hashes(prefix, chosen, np.minimum(chosen + size, len(words))).astype(np.uint16).view(np.int16) for size in stretches)
     return chosen.tolist(), hashes[chosen].view(np.int64).tolist(), *(part.tolist() for part in longer)
 
 
@@ -101,7 +101,7 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def reach(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int]:
+def reach(a: np.ndarray, b: np.ndarray, cost: float) -> tuple[int, int]:
     """How far two stretches run alike from their start, and how many words are equal there.
 
     An unlike word costs as much as ``cost`` equal ones earn.
@@ -136,19 +136,25 @@ def passages(
         # A part ends before the seeds of its neighbours.
         p, q = (chain[first - 1][0] + SEED_WORDS, chain[first - 1][1] + SEED_WORDS) if first else (0, 0)
         r, s = chain[last + 1] if last + 1 < len(chain) else (len(a), len(b))
-        # Ends that are less alike than the whole must be are left out if it fails with them.
-        for cost in (2, 4):
+        inner = int(equal[first:last].sum())
+        # The widest ends come first: without enough words there, no others can do. Of the rest, the
+        # usual ends (2) are preferred; wider ones add missing words, closer ones leave out unlike words.
+        found = None
+        for cost in (0.5, 2, 1, 4):
             back, before = reach(a[p:x][::-1], b[q:y][::-1], cost)
             ahead, after = reach(a[u:r], b[v:s], cost)
-            same = before + after + int(equal[first:last].sum())
-            length = max(u + ahead - x, v + ahead - y) + back
+            same, length = before + inner + after, max(u + ahead - x, v + ahead - y) + back
+            if cost == 0.5:
+                longest = length
             if same >= min_words and same >= min_share * length:
-                yield x - back, u + ahead, y - back, v + ahead, same
+                found = x - back, u + ahead, y - back, v + ahead, same
+            if (found and cost >= 2) or (cost == 0.5 and same < min_words):
                 break
-        else:
-            if first < last and length >= min_words and unlike[first:last].any():
-                cut = first + int(unlike[first:last].argmax())
-                parts += [(first, cut), (cut + 1, last)]
+        if found:
+            yield found
+        elif first < last and longest >= min_words and unlike[first:last].any():
+            cut = first + int(unlike[first:last].argmax())
+            parts += [(first, cut), (cut + 1, last)]
 
 
 def shared_passages(
@@ -177,7 +183,7 @@ def shared_passages(
             for at, *hashes in zip(*seeds(word_hashes(text), stretches), strict=True):
                 yield doc, at, *hashes
 
-    found = map_rows(texts, sample, f"doc long, at int, seed long, {', '.join(f'{name} int' for name in names)}", 1 << 14)
+    found = map_rows(texts, sample, f"doc long, at int, seed long, {', '.join(f'{name} short' for name in names)}", 1 << 14)
     place = F.struct("doc", "at")
     same_seed = Window.partitionBy("seed").orderBy("doc")
     found = found.repartition("seed").withColumn("first", F.first(place).over(same_seed.orderBy("doc", "at")))
@@ -193,13 +199,12 @@ def shared_passages(
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, other, places in rows:
-            for chain in chains([(p["at"], p["other_at"]) for p in places]):
-                if len(chain) > 1:
-                    yield doc, other, [x for x, _ in chain], [y for _, y in chain]
+            # One row for each pair of documents, as their words are sent with it.
+            found = [list(zip(*chain, strict=True)) for chain in chains([(p["at"], p["other_at"]) for p in places])]
+            yield doc, other, [{"xs": list(xs), "ys": list(ys)} for xs, ys in found]
 
-    linked = stage(
-        map_rows(pairs.where(F.size("pairs") > 1), link, "doc long, other long, xs array<int>, ys array<int>", 4096), "chains"
-    )
+    schema = "doc long, other long, chains array<struct<xs: array<int>, ys: array<int>>>"
+    linked = stage(map_rows(pairs, link, schema, 4096), "chains")
 
     def shorten(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text in rows:
@@ -211,15 +216,17 @@ def shared_passages(
     both = both.join(words.withColumnsRenamed({"id": "other", "words": "its"}), "other")
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, other, xs, ys, own, its in rows:
+        for doc, other, linked_seeds, own, its in rows:
             a, b = np.frombuffer(own, "<u2"), np.frombuffer(its, "<u2")
-            for start, end, *its_part in passages(a, b, list(zip(xs, ys, strict=True)), min_words, min_share):
-                yield doc, start, end, other, *its_part
+            for chain in linked_seeds:
+                for start, end, *its_part in passages(a, b, list(zip(chain["xs"], chain["ys"], strict=True)), min_words, min_share):
+                    yield doc, start, end, other, *its_part
 
     rows = map_rows(
-        both.select("doc", "other", "xs", "ys", "own", "its"), compare,
+        both.select("doc", "other", "chains", "own", "its"), compare,
         "doc long, start long, end long, other long, other_start long, other_end long, equal long", 4096,
     )
-    # A passage found in several documents is reported with the first of them.
-    found_in = F.min(F.struct("other", "other_start", "other_end", "equal")).alias("found")
-    return rows.groupBy("doc", "start", "end").agg(found_in).select("doc", "start", "end", "found.*")
+    # A passage inside another one of the document, or found in several others, is not reported again.
+    earlier = Window.partitionBy("doc").orderBy("start", F.desc("end"), "other", "other_start")
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("covered", covered).where("covered IS NULL OR end > covered").drop("covered")

@@ -158,6 +158,23 @@ def test_two_passages_with_other_text_between_them(make_docs, gap):
         assert sorted((r.start, r.end, r.equal) for r in rows) == [(0, 60, 60), (60 + gap, 120 + gap, 60)]
 
 
+@pytest.mark.parametrize(("edits", "recall"), [(5, 0.99), (7, 0.95)])
+def test_edited_passages_are_found(make_docs, edits, recall):
+    rng = random.Random(edits)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    originals = [words(50) for _ in range(400)]
+    copies = [list(passage) for passage in originals]
+    for copy in copies:
+        for at in rng.sample(range(1, 49), edits):
+            copy[at] = "edited"
+    texts = [words(20) + passage + words(20) for passage in originals + copies]
+    found = {(r.doc, r.other) for r in shared_passages(make_docs([" ".join(t) for t in texts])).collect()}
+    assert len(found & {(400 + n, n) for n in range(400)}) >= recall * 400
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["x"]).where("doc_id < 0")
     assert similar_documents(none).count() == similar_lines(none).count() == without_repeats(none).count() == shared_passages(none).count() == 0
