@@ -7,7 +7,7 @@ passes through every stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarframe.llm import corpus_jobs, decontamination, near_dedup, quality_rules, source_mix, token_files
@@ -33,10 +33,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_dedup.similar_documents(docs.select("doc_id", "text"))
-    copies = groups.where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows have numbers of their own, written once, as an id may be missing or stand in several rows.
+    """
+    plain, name = renamed(docs)
+    rows = stage(plain.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_dedup.similar_documents(rows, id_col="row", text_col=name["text"]).select(F.col("id").alias("row"), "component")
+    order = Window.partitionBy("component").orderBy(F.col(name["doc_id"]).asc_nulls_last(), "row")
+    placed = groups.join(rows.select("row", name["doc_id"]), "row").withColumn("place", F.row_number().over(order))
+    return rows.join(placed.where("place > 1"), "row", "left_anti").select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

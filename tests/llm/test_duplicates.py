@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from scholarframe.llm.components import connected
 from scholarframe.llm.line_dedup import similar_lines
 from scholarframe.llm.near_dedup import similar_documents
@@ -175,6 +176,14 @@ def test_edited_passages_are_found(make_docs, edits, recall):
     assert len(found & {(400 + n, n) for n in range(400)}) >= recall * 400
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    text, other = (" ".join(f"{letter}{n}" for n in range(80)) for letter in "ab")
+    rows = [(7, text), (3, text), (3, text), (None, text), (None, other), (None, other), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(map(tuple, drop_near_copies(spark, docs, "").collect()), key=str)
+    assert kept == sorted([(3, text), (None, other), (5, None), (6, "")], key=str)
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["x"]).where("doc_id < 0")
     assert similar_documents(none).count() == similar_lines(none).count() == without_repeats(none).count() == shared_passages(none).count() == 0
