@@ -22,12 +22,16 @@ def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject; strata are languages."""
+    """Drop the documents that the quality rules reject; strata are languages.
+
+    The facts are written once, so that no join carries the words they are counted from.
+    """
     plain, name = renamed(docs)
-    facts = quality_rules.with_text_facts(plain, name["text"])
+    facts = stage(quality_rules.with_text_facts(plain, name["text"]), "text-facts")
     labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias(name["doc_id"]), "quality")
     values = facts.select(name["doc_id"], name["lang"], "facts")
-    cutoffs = stage(quality_rules.fit_cutoffs(stage(quality_rules.labelled_good(values, labels, name["doc_id"]), "good"), name["lang"]), "cutoffs")
+    good = stage(quality_rules.labelled_good(values, labels, name["doc_id"]), "good")
+    cutoffs = stage(quality_rules.fit_cutoffs(good, name["lang"]), "cutoffs")
     kept = quality_rules.judge(facts, cutoffs, name["lang"]).where("kept")
     return kept.select(*name.values()).toDF(*docs.columns)
 
