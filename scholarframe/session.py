@@ -10,6 +10,7 @@ import atexit
 import contextlib
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,15 +88,37 @@ def _remove(spark: SparkSession, path: str) -> None:
         hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop, True)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+#: Staged tables of the innermost ``temporary_tables`` block, if any.
+_scopes: list[list[tuple[SparkSession, str]]] = []
+
+
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that ``stage`` writes inside the block when it ends, except those to keep.
+
+    For a job whose result has been written inside the block: what it was computed from is then
+    no longer read, and a long run does not fill the shared folder.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for spark, path in _scopes.pop():
+            _remove(spark, path)
+
+
+def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder of the shared work area and read it back.
 
     This cuts the lineage like ``checkpoint()`` does, but computes the plan only once
     (``checkpoint()`` runs it a second time to write its files unless it was cached first),
     and the written table survives the loss of any executor. It is removed when the process
-    that runs the job ends, as results may be read until then.
+    that runs the job ends, as results may be read until then, or with the ``temporary_tables``
+    block it is written in, unless ``keep`` is set.
     """
     path = fresh_path(df.sparkSession, name)
     atexit.register(_remove, df.sparkSession, path)
+    if _scopes and not keep:
+        _scopes[-1].append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
