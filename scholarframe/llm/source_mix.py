@@ -15,9 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarframe.session import stage
+
 BLANKS = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 KEY_BUCKETS = 1 << 14
+# Plans of up to this many sources (some MB) are broadcast; with more, each source is dealt over SALTS tasks.
+BROADCAST_SOURCES = 50_000
+SALTS = 64
 
 
 def word_count(text_col: str) -> Column:
@@ -101,6 +106,13 @@ def with_times(docs: DataFrame, plan: DataFrame, key: Column, source_col: str =
 
     Missing texts and texts without words have size 0 and follow their key like any other.
     """
-    plan = plan.select(F.col("source").alias("__source"), "source_size", "target", "epochs", "last_bucket", "last_key")
-    joined = docs.join(plan, F.col(source_col).eqNullSafe(F.col("__source")), "left")
+    plan = stage(
+        plan.select(F.col("source").alias("__source"), "source_size", "target", "epochs", "last_bucket", "last_key"), "mix-plan"
+    )
+    same = F.col(source_col).eqNullSafe(F.col("__source"))
+    if plan.count() <= BROADCAST_SOURCES:
+        joined = docs.join(F.broadcast(plan), same, "left")
+    else:
+        plan = plan.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = docs.join(plan, same & (F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int") == F.col("__part")), "left").drop("__part")
     return joined.withColumn("times", times_taken(key)).drop("__source", "epochs", "last_bucket", "last_key")
