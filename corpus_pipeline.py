@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarframe.llm import corpus_jobs, decontamination, near_dedup, quality_rules, source_mix, token_files
-from scholarframe.session import fresh_path, stage
+from scholarframe.session import fresh_path, stage, temporary_tables
 from scholarframe.sources.tables import read_table
 
 
@@ -63,12 +63,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     plain, name = renamed(docs)
     weights = corpus_jobs.quality_weight(spark, tables_dir).withColumnRenamed("doc_id", "__id")
     key = source_mix.sampling_key(name["doc_id"], F.coalesce("weight", F.lit(1.0)), seed=1)
-    weighted = plain.join(weights, F.col(name["doc_id"]) == F.col("__id"), "left").withColumn("key", key)
-    keyed = stage(
-        weighted.select(F.col(name["source"]).alias("source"), source_mix.word_count(name["text"]).alias("size"), "key"), "mix-keys"
-    )
-    plan = source_mix.sampling_plan(keyed, source_mix.source_targets(keyed))
-    taken = source_mix.with_times(weighted, stage(plan, "mix-plan"), F.col("key"), name["source"])
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.join(weights, F.col(name["doc_id"]) == F.col("__id"), "left").withColumn("key", key)
+
+    # The texts are counted before the join, which then carries no text.
+    sizes = plain.select(name["doc_id"], F.col(name["source"]).alias("source"), source_mix.word_count(name["text"]).alias("size"))
+    sizes = stage(keyed(sizes).select("source", "size", "key"), "mix-keys")
+    plan = source_mix.sampling_plan(sizes, source_mix.source_targets(sizes))
+    taken = source_mix.with_times(keyed(plain), plan, F.col("key"), name["source"])
     copies = taken.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
     return copies.select(*plain.columns).toDF(*docs.columns)
 
@@ -90,8 +93,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the result of the last one."""
+    """Apply all stages to the ``documents`` table and return the result of the last one.
+
+    What a stage writes on its way is removed once its result is complete.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, tables_dir), name.replace(" ", "-"))
+        with temporary_tables():
+            docs = stage(apply(spark, docs, tables_dir), name.replace(" ", "-"), keep=True)
     return docs
