@@ -12,8 +12,10 @@ from scholarframe.llm import (
     license_scan,
     line_dedup,
     near_dedup,
+    ngram_join,
     passage_dedup,
     quality_rules,
+    ranked_search,
     source_mix,
     suffix_dedup,
     token_counts,
@@ -158,3 +160,16 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share, exactly or nearly, each with an earlier document that holds it."""
     found = passage_dedup.shared_passages(read_table(spark, tables_dir, "documents"))
     return found.withColumnsRenamed({"doc": "doc_id", "other": "other_id"})
+
+
+def similar_ngram_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 85% of their runs of four words, with no link missed."""
+    found = ngram_join.similar_ngram_documents(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    found = ranked_search.ranked_search(docs, items, k=20)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
