@@ -31,6 +31,14 @@ RARE_DOCS = 4
 #: Sets below this size use single members only; above it, a class gets so many members of a set on average.
 SMALL_SET, CLASS_MEMBERS = 32, 24
 
+#: Ids that are sent to every task (about 100 MB); more are joined by shuffling the rows.
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def joined_by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with a written table of ids, without moving the rows if the ids are few enough."""
+    return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", how)
+
 
 def spare(n: int | Column, percent: int) -> int | Column:
     """How many members of a set of ``n`` a similar set may lack."""
@@ -98,8 +106,9 @@ def similar_ngram_documents(
     # Equal sets are one from here on, and every id has one set.
     own = known.groupBy("id").agg(F.min(F.struct("n", "digest")).alias("own")).select("id", "own.*")
     first = stage(own.groupBy("n", "digest").agg(F.min("id").alias("id")), "distinct-sets")
-    sampled = known.join(first, ["id", "n", "digest"], "left_semi").select("id", F.explode("sample").alias("member"))
-    alone = sampled.groupBy("member").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    copies = stage(known.select("id").join(first, "id", "left_anti").distinct(), "copied-sets")
+    sampled = joined_by_id(known, copies, "left_anti").select("id", F.explode("sample").alias("member"))
+    alone = sampled.groupBy("member").agg(F.min("id").alias("id"), F.count("*").alias("docs")).where("docs = 1")
     alone = alone.groupBy("id").agg(F.count("*").alias("alone"))
     open_sets = first.join(alone, "id", "left").where(F.coalesce("alone", F.lit(0)) <= spare(F.col("n"), percent))
     open_sets = stage(open_sets.select("id", "n", "digest"), "open-sets")
@@ -109,7 +118,7 @@ def similar_ngram_documents(
             if digest(members := shingles(text, words)) == known_digest:
                 yield doc, text, members.view(np.int64).tolist()
 
-    open_texts = texts.join(open_sets.select("id", "digest"), "id")
+    open_texts = joined_by_id(texts, open_sets.select("id", "digest"), "inner")
     open_texts = stage(map_rows(open_texts, list_members, "id long, text string, members array<long>", 64), "open-texts")
     members = open_texts.select("id", F.explode("members").alias("member"))
     shared = members.groupBy("member").agg(F.count("*").alias("docs")).where("docs > 1")
