@@ -40,6 +40,17 @@ class MetadataBuild:
     rejects: DataFrame
 
 
+@dataclass
+class CorpusBuild:
+    metadata: MetadataBuild
+    keywords: KeywordBuild
+
+    def rows(self) -> DataFrame:
+        """The rows of both tables together, with their ``target``; columns a table lacks are NULL."""
+        meta = self.metadata.metadata.select(F.lit("metadata").alias("target"), "*")
+        return meta.unionByName(self.keywords.keywords.select(F.lit("keywords").alias("target"), "*"), allowMissingColumns=True)
+
+
 @dataclass
 class KeywordBuild:
     keywords: DataFrame
@@ -114,3 +125,20 @@ def build_keywords(
     line_rejects = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     rejects = materialize(line_rejects.unionByName(files_without_blocks(spark, dumps, blocks)), _table(out, "keyword_rejects"))
     return KeywordBuild(keywords, parts, rejects)
+
+
+def build_corpus(
+    spark: SparkSession,
+    metadata_dumps: Sequence[str] | str,
+    keyword_dumps: Sequence[str] | str,
+    out: str,
+    as_of: dt.date | str,
+    rows_per_file: int = CONVERT_ROWS_PER_FILE,
+) -> CorpusBuild:
+    """Build both tables from a delivery as it arrives: tar.gz and zip archives beside plain files.
+
+    How a dump is packed makes no difference to any table. A rerun leaves the same tables.
+    """
+    return CorpusBuild(
+        build_metadata(spark, metadata_dumps, out, as_of), build_keywords(spark, keyword_dumps, out, rows_per_file)
+    )
