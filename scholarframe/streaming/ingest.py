@@ -10,6 +10,8 @@ no row is lost or duplicated. Files that arrive late are simply picked up by the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,21 +47,17 @@ def _write_batch(out: str, file_targets: DataFrame | None):
     return write
 
 
-def ingest_new_slices(
+def take_new_files(
     spark: SparkSession,
     landing: str,
-    out: str,
     checkpoint: str,
-    file_targets: DataFrame | None = None,
+    write: Callable[[DataFrame, int], None],
     pattern: str | None = None,
     max_files_per_trigger: int = 64,
 ) -> None:
-    """Take every dump file that has landed since the last run and append its rows to ``out``.
+    """Hand the paths of all files that are new in ``landing`` to ``write``, batch by batch, and return.
 
-    Runs until the files present now are processed (``availableNow``) and returns. Rows are
-    ``file_name, line_no, target, fields`` for data lines that are valid UTF-8 and have their
-    COPY list's field count; ``target`` comes from ``file_targets`` (``file_name, target``).
-    Files of every name and age are taken; ``pattern`` limits them to matching names.
+    A batch that was stopped is handed over again with the same files and the same number.
     """
     listing = (
         spark.readStream.format("binaryFile")
@@ -71,7 +69,7 @@ def ingest_new_slices(
         .select("path")
     )
     query = (
-        listing.writeStream.foreachBatch(_write_batch(out, file_targets))
+        listing.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -79,6 +77,25 @@ def ingest_new_slices(
     query.awaitTermination()
 
 
+def ingest_new_slices(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    file_targets: DataFrame | None = None,
+    pattern: str | None = None,
+    max_files_per_trigger: int = 64,
+) -> None:
+    """Take every dump file that has landed since the last run and append its rows to ``out``.
+
+    Runs until the files present now are processed (``availableNow``) and returns. Rows are
+    ``file_name, line_no, target, fields`` for data lines that are valid UTF-8 and have their
+    COPY list's field count; ``target`` comes from ``file_targets`` (``file_name, target``).
+    Files of every name and age are taken; ``pattern`` limits them to matching names.
+    """
+    take_new_files(spark, landing, checkpoint, _write_batch(out, file_targets), pattern, max_files_per_trigger)
+
+
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The ingested rows, whatever the number of runs that wrote them."""
     return spark.read.parquet(out).select("file_name", "line_no", "target", "fields")
