@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from scholarframe.plans import coverage_jobs, keyword_jobs, metadata_jobs, reports
+from scholarframe.plans import coverage_jobs, keyword_jobs, linking_jobs, metadata_jobs, reports
 
-MODULES = (metadata_jobs, keyword_jobs, coverage_jobs, reports)
+MODULES = (metadata_jobs, keyword_jobs, coverage_jobs, linking_jobs, reports)
 
 
 def available_jobs() -> dict:

@@ -9,7 +9,7 @@ the reason for each; accepted plus rejected data lines always equal all data lin
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ from scholarframe.sources.dumps import (
     value_column,
     with_values,
 )
+from scholarframe.sources.releases import publish
 from scholarframe.sources.tables import load_typed, materialize, write_keyed
 
 
@@ -142,3 +143,17 @@ def build_corpus(
     return CorpusBuild(
         build_metadata(spark, metadata_dumps, out, as_of), build_keywords(spark, keyword_dumps, out, rows_per_file)
     )
+
+
+def derived_tables(metadata: DataFrame, as_of: dt.date | str) -> Iterator[tuple[str, DataFrame]]:
+    """``meta_clean_all`` and ``metadata_recent`` (with lower-case columns), each computed when it is its turn."""
+    yield "meta_clean_all", clean_metadata(metadata)
+    yield "metadata_recent", with_lowercase(recent_metadata(metadata, as_of))
+
+
+def publish_metadata(spark: SparkSession, metadata: DataFrame, place: str, as_of: dt.date | str) -> int:
+    """Publish the derived metadata tables as the next release of a fixed place (see ``sources.releases``).
+
+    Readers keep the old release until both tables are complete, also if a run fails.
+    """
+    return publish(spark, place, derived_tables(metadata, as_of), {"metadata_recent": ["year"]})
