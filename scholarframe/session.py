@@ -107,6 +107,18 @@ def temporary_tables() -> Iterator[None]:
             _remove(spark, path)
 
 
+@contextlib.contextmanager
+def _free_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of the block remove their shuffle files when they end, as the table they wrote replaces them."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder of the shared work area and read it back.
 
@@ -120,5 +132,6 @@ def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     atexit.register(_remove, df.sparkSession, path)
     if _scopes and not keep:
         _scopes[-1].append((df.sparkSession, path))
-    df.write.parquet(path)
+    with _free_shuffle_files(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
