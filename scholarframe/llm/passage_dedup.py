@@ -1,12 +1,12 @@
 """Find fuzzy passages that documents share, by chaining common seeds.
 
 Seeds are runs of words, sampled so that equal passages keep equal seeds. Each seed leads to
-the first document that holds it, and to the last earlier one in which the same longer stretch
-of words follows. So a passage in many documents is compared with a few of them instead of with
-all, and a short run that also stands elsewhere does not hide it. The seeds that two documents share are chained in order: a Fenwick tree
-gives the best chain before each seed, less a cost for the words skipped. Chains are then
-aligned word by word, which also finds the ends of the passage, and cut where they join two
-passages over different text.
+the first document that holds it, and to the last earlier ones in which the same longer stretches
+of words follow. So a passage in many documents is compared with a few of them instead of with
+all, and a short run that also stands elsewhere does not hide it. The seeds that two documents
+share are chained in order: a Fenwick tree gives the best chain before each seed, less a cost for
+the words skipped. Chains are then aligned word by word, which also finds the ends of the passage,
+and cut where they join two passages over different text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +34,31 @@ MIN_SHARE = 0.8
 ALIGNED_GAP = 256
 
 
-def seeds(words: np.ndarray, stretches: tuple[int, ...] = ()) -> tuple[list[int], ...]:
-    """Position and hash of the sampled seeds of a document, and hashes of the ``stretches`` of words from there."""
+# Bits of the hashes of three ever longer stretches of words that start at a seed; positions take the other 31.
+STRETCH_BITS = (15, 9, 9)
+FOLLOW_BITS = sum(STRETCH_BITS)
+# Words to compare on each side of a chain, as a multiple of the least length of a passage.
+AROUND = 3
+
+
+def seeds(words: np.ndarray, stretches: tuple[int, int, int] = (10, 20, 40)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position and hash of the sampled seeds of a document, and what follows each.
+
+    The latter packs short hashes of the ``stretches`` of words from there, the shortest one first.
+    They are compared under equal seeds only, where few bits tell them apart.
+    """
     n = len(words) - SEED_WORDS + 1
     if n < 1:
-        return ([],) * (2 + len(stretches))
+        return (np.zeros(0, np.int64),) * 3
     at, prefix = np.arange(n), prefix_hashes(words)
     hashes = range_hashes(prefix, at, at + SEED_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, min(SEED_WINDOW, n))
     chosen = np.unique(at[: len(windows)] + windows.argmin(axis=1))
-    # Stretches are compared under equal seeds only, where 16 bits tell them apart.
-    longer = (range_hashes(prefix, chosen, np.minimum(chosen + size, len(words))).astype(np.uint16).view(np.int16) for size in stretches)
-    return chosen.tolist(), hashes[chosen].view(np.int64).tolist(), *(part.tolist() for part in longer)
+    follows = np.zeros(len(chosen), np.uint64)
+    for size, bits in zip(stretches, STRETCH_BITS, strict=True):
+        longer = range_hashes(prefix, chosen, np.minimum(chosen + size, len(words)))
+        follows = follows << np.uint64(bits) | longer >> np.uint64(64 - bits)
+    return chosen, hashes[chosen].view(np.int64), follows.view(np.int64)
 
 
 class Fenwick:
@@ -69,6 +83,9 @@ class Fenwick:
 
 def chains(pairs: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     """Disjoint chains of seeds that rise in both documents, the best ones first."""
+    if len(pairs) == 1:
+        yield pairs
+        return
     pairs = sorted(set(pairs), key=lambda p: (p[0], -p[1]))  # equal starts cannot follow each other
     rank = {y: n for n, y in enumerate(sorted({y for _, y in pairs}))}
     tree, score, link = Fenwick(len(rank)), [], []
@@ -106,7 +123,7 @@ def reach(a: np.ndarray, b: np.ndarray, cost: float) -> tuple[int, int]:
 
     An unlike word costs as much as ``cost`` equal ones earn.
     """
-    n = min(len(a), len(b), 4096)
+    n = min(len(a), len(b))
     if not n:
         return 0, 0
     same = a[:n] == b[:n]
@@ -157,6 +174,55 @@ def passages(
             parts += [(first, cut), (cut + 1, last)]
 
 
+def seed_rows(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc``, ``seed`` and ``place`` of every sampled seed; a place packs the position and what follows.
+
+    These are by far the most rows to be shuffled, so they hold nothing else.
+    """
+    stretches = (min_words // 4, min_words // 2, min_words)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                docs, texts = (column.to_pylist() for column in batch.slice(start, 64).columns)
+                found = [seeds(word_hashes(text), stretches) for text in texts]
+                at, seed, follows = (np.concatenate(part) for part in zip(*found, strict=True))
+                doc = np.repeat(np.array(docs, np.int64), [len(part[0]) for part in found])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc, seed, at << FOLLOW_BITS | follows)], ["doc", "seed", "place"])
+
+    return texts.mapInArrow(sample, "doc long, seed long, place long")
+
+
+def linked_seeds(texts: DataFrame, min_words: int) -> DataFrame:
+    """Chains of seeds that a document shares with an earlier one: ``doc``, ``other`` and the positions ``xs`` and ``ys``."""
+    # All rows of a seed, without holding them: Spark keeps them sorted and spills them.
+    seed = Window.partitionBy("seed")
+    found = seed_rows(texts, min_words).repartition("seed")
+    found = found.withColumn("first", F.min(F.struct("doc", "place")).over(seed)).withColumn("last", F.max("doc").over(seed))
+    # Most seeds stand in one document only and lead nowhere.
+    found = found.where("first.doc < last").drop("last")
+    bits = 0
+    for n, more in enumerate(STRETCH_BITS):
+        bits += more
+        follows = F.col("place").bitwiseAND(F.lit((1 << FOLLOW_BITS) - (1 << (FOLLOW_BITS - bits))))
+        # The frame ends before the document itself, in which a seed may stand several times.
+        earlier = Window.partitionBy("seed", follows).orderBy("doc").rangeBetween(Window.unboundedPreceding, -1)
+        found = found.withColumn(f"last_{n}", F.last(F.struct("doc", "place")).over(earlier))
+    others = F.array_distinct(F.array_compact(F.array("first", *(f"last_{n}" for n in range(len(STRETCH_BITS))))))
+    pairs = found.where("doc > first.doc").select("doc", "place", F.explode(others).alias("its"))
+    # Both positions in one number, the document's own first.
+    both = F.shiftleft(F.shiftright("place", FOLLOW_BITS), 32).bitwiseOR(F.shiftright("its.place", FOLLOW_BITS))
+    pairs = pairs.select("doc", F.col("its.doc").alias("other"), both.alias("pair"))
+    pairs = pairs.groupBy("doc", "other").agg(F.collect_list("pair").alias("pairs"))
+
+    def link(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc, other, packed in rows:
+            for chain in chains([(pair >> 32, pair & 0xFFFFFFFF) for pair in packed]):
+                yield doc, other, *map(list, zip(*chain, strict=True))
+
+    return map_rows(pairs, link, "doc long, other long, xs array<int>, ys array<int>", 1 << 14)
+
+
 def shared_passages(
     docs: DataFrame,
     min_words: int = MIN_WORDS,
@@ -171,40 +237,11 @@ def shared_passages(
     least ``min_share`` of the longer side. Every document with such a passage has a row with
     one that holds the passage before it. Repeats inside one document do not count. Missing
     texts and ids are ignored, as are other columns; ids are whole numbers, one for each text.
+    A passage ends at most three times ``min_words`` beyond the seeds it shares with the other document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     texts = texts.where("doc IS NOT NULL AND text IS NOT NULL")
-
-    stretches = (min_words // 4, min_words // 2, min_words)
-    names = [f"next_{size}" for size in stretches]
-
-    def sample(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text in rows:
-            for at, *hashes in zip(*seeds(word_hashes(text), stretches), strict=True):
-                yield doc, at, *hashes
-
-    found = map_rows(texts, sample, f"doc long, at int, seed long, {', '.join(f'{name} short' for name in names)}", 1 << 14)
-    place = F.struct("doc", "at")
-    same_seed = Window.partitionBy("seed").orderBy("doc")
-    found = found.repartition("seed").withColumn("first", F.first(place).over(same_seed.orderBy("doc", "at")))
-    found = found.where("doc > first.doc")
-    for name in names:
-        # The frame ends before the document itself, in which a seed may stand several times.
-        earlier = Window.partitionBy("seed", name).orderBy("doc").rangeBetween(Window.unboundedPreceding, -1)
-        found = found.withColumn(f"last_{name}", F.last(place).over(earlier))
-    others = F.array_distinct(F.array_compact(F.array("first", *(f"last_{name}" for name in names))))
-    pairs = found.select("doc", "at", F.explode(others).alias("its")).groupBy("doc", F.col("its.doc").alias("other")).agg(
-        F.collect_list(F.struct("at", F.col("its.at").alias("other_at"))).alias("pairs")
-    )
-
-    def link(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, other, places in rows:
-            # One row for each pair of documents, as their words are sent with it.
-            found = [list(zip(*chain, strict=True)) for chain in chains([(p["at"], p["other_at"]) for p in places])]
-            yield doc, other, [{"xs": list(xs), "ys": list(ys)} for xs, ys in found]
-
-    schema = "doc long, other long, chains array<struct<xs: array<int>, ys: array<int>>>"
-    linked = stage(map_rows(pairs, link, schema, 4096), "chains")
+    linked = stage(linked_seeds(texts, min_words), "chains")
 
     def shorten(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text in rows:
@@ -212,18 +249,23 @@ def shared_passages(
 
     # Sixteen bits tell words apart well enough for an alignment between common seeds.
     words = map_rows(texts, shorten, "id long, words binary")
-    both = linked.join(words.withColumnsRenamed({"id": "doc", "words": "own"}), "doc")
-    both = both.join(words.withColumnsRenamed({"id": "other", "words": "its"}), "other")
+    both = linked
+    for doc, seed_places, part in (("doc", "xs", "own"), ("other", "ys", "its")):
+        # Only the words around the chain go on from here, so a long document is not sent once for each partner.
+        first = F.greatest(F.element_at(seed_places, 1) - AROUND * min_words, F.lit(0))
+        last = F.element_at(seed_places, -1) + SEED_WORDS + AROUND * min_words
+        cut = F.substr("words", 2 * first + 1, 2 * (last - first)).alias(part)
+        both = both.join(words.withColumnRenamed("id", doc), doc).select(*both.columns, first.alias(f"{part}_first"), cut)
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, other, linked_seeds, own, its in rows:
-            a, b = np.frombuffer(own, "<u2"), np.frombuffer(its, "<u2")
-            for chain in linked_seeds:
-                for start, end, *its_part in passages(a, b, list(zip(chain["xs"], chain["ys"], strict=True)), min_words, min_share):
-                    yield doc, start, end, other, *its_part
+        for doc, other, xs, ys, x, own, y, its in rows:
+            chain = [(p - x, q - y) for p, q in zip(xs, ys, strict=True)]
+            found = passages(np.frombuffer(own, "<u2"), np.frombuffer(its, "<u2"), chain, min_words, min_share)
+            for start, end, other_start, other_end, equal in found:
+                yield doc, x + start, x + end, other, y + other_start, y + other_end, equal
 
     rows = map_rows(
-        both.select("doc", "other", "chains", "own", "its"), compare,
+        both.select("doc", "other", "xs", "ys", "own_first", "own", "its_first", "its"), compare,
         "doc long, start long, end long, other long, other_start long, other_end long, equal long", 4096,
     )
     # A passage inside another one of the document, or found in several others, is not reported again.
