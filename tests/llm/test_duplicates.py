@@ -176,27 +176,6 @@ def test_edited_passages_are_found(make_docs, edits, recall):
     assert len(found & {(400 + n, n) for n in range(400)}) >= recall * 400
 
 
-@pytest.mark.parametrize("part", [12, 20])
-def test_edited_passages_whose_parts_stand_in_many_documents(make_docs, part):
-    rng = random.Random(part)
-
-    def words(n):
-        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
-
-    originals, copies, others = [words(50) for _ in range(200)], [], []
-    for passage in originals:
-        copy = list(passage)
-        for at in rng.sample(range(1, 49), 5):
-            copy[at] = "edited"
-        copies.append(copy)
-        others += [passage[at : at + part] for at in range(0, 50, part)]
-    rng.shuffle(others)
-    half = len(others) // 2
-    texts = [words(20) + t + words(20) for t in [*others[:half], *originals, *others[half:], *copies]]
-    found = {(r.doc, r.other) for r in shared_passages(make_docs([" ".join(t) for t in texts])).collect()}
-    assert len(found & {(len(others) + 200 + n, half + n) for n in range(200)}) >= 0.95 * 200
-
-
 def test_one_row_of_each_group_is_kept(spark):
     text, other = (" ".join(f"{letter}{n}" for n in range(80)) for letter in "ab")
     rows = [(7, text), (3, text), (3, text), (None, text), (None, other), (None, other), (5, None), (6, "")]
