@@ -1,6 +1,7 @@
 """Duplicate documents, lines, strings and passages against brute-force versions."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -62,6 +63,17 @@ def test_linked_groups_match_all_pairs():
     assert len(set(zip(want.values(), got.tolist(), strict=True))) == len(set(want.values())) == len(set(got.tolist()))
 
 
+def test_unlinked_sets_of_a_large_cluster_take_little_time():
+    # Sets that share most members, as lines of one form do, but too few to be linked; each tenth is an equal copy.
+    rng = np.random.default_rng(3)
+    common = np.arange(40, dtype=np.uint64)
+    sets = [np.concatenate((common, np.unique(rng.integers(100, 1 << 40, 20)).astype(np.uint64))) for _ in range(9_000)]
+    began = time.process_time()
+    groups = linked_groups(sets + sets[:1_000], 80)
+    assert time.process_time() - began < 10
+    assert len(set(groups.tolist())) == 9_000 and (groups[9_000:] == groups[:1_000]).all()
+
+
 @pytest.mark.parametrize("block", [2_000_000, 300])
 def test_near_duplicates(make_docs, copies, block, monkeypatch):
     monkeypatch.setattr("scholarframe.llm.similar_sets.BLOCK_MEMBERS", block)
