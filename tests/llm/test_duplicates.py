@@ -156,6 +156,22 @@ def test_passages_whose_parts_also_stand_elsewhere(make_docs):
     assert [(r.doc, r.start, r.end, r.other, r.other_start, r.other_end, r.equal) for r in rows] == [(5, 0, 60, 2, 20, 80, 60)]
 
 
+@pytest.mark.parametrize("others", [3, 40])
+def test_a_passage_whose_only_long_run_stands_in_many_documents(make_docs, others):
+    rng = random.Random(others)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    # Beyond the common line, every fifth word of the passage is edited.
+    line, rest = words(16), words(35)
+    edited = [word if n % 5 else "edited" for n, word in enumerate(rest)]
+    around = [words(30) + line + words(60) for _ in range(2 * others)]
+    texts = [*around[:others], words(50) + line + rest + words(50), *around[others:], words(70) + line + edited + words(50)]
+    rows = shared_passages(make_docs([" ".join(t) for t in texts])).collect()
+    assert [(r.doc, r.start, r.end, r.other, r.other_start, r.equal) for r in rows] == [(2 * others + 1, 70, 121, others, 50, 44)]
+
+
 @pytest.mark.parametrize("gap", [20, 60, 120])
 def test_two_passages_with_other_text_between_them(make_docs, gap):
     rng = random.Random(gap)
