@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_copies
+from scholarframe.llm import passage_dedup
 from scholarframe.operators.components import connected
 from scholarframe.llm.line_dedup import similar_lines
 from scholarframe.llm.near_dedup import similar_documents
@@ -204,6 +205,24 @@ def test_edited_passages_are_found(make_docs, edits, recall):
     assert len(found & {(400 + n, n) for n in range(400)}) >= recall * 400
 
 
+def test_the_search_for_passages_leaves_no_shuffle_files(spark, make_docs, monkeypatch):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for n in range(files.size()) if (name := files.apply(n).getName()).startswith("shuffle_")}
+
+    rng = random.Random(8)
+    passages = [[f"w{rng.randrange(100_000)}" for _ in range(60)] for _ in range(20)]
+    docs = make_docs([" ".join([f"w{rng.randrange(100_000)}" for _ in range(20)] + p) for p in passages * 2])
+    before = shuffle_files()
+    found = shared_passages(docs)
+    assert not shuffle_files() - before
+    rows = set(map(tuple, found.collect()))
+    assert {(r[0], r[3]) for r in rows} == {(20 + n, n) for n in range(20)}
+    # The seeds compared in several portions give the same passages.
+    monkeypatch.setattr(passage_dedup, "PORTION_SEEDS", 100)
+    assert set(map(tuple, shared_passages(docs).collect())) == rows
+
+
 def test_one_row_of_each_group_is_kept(spark):
     text, other = (" ".join(f"{letter}{n}" for n in range(80)) for letter in "ab")
     rows = [(7, text), (3, text), (3, text), (None, text), (None, other), (None, other), (5, None), (6, "")]
